@@ -49,26 +49,28 @@ def row_index(df: DataFrame, order: list, name: str = "row_idx") -> DataFrame:
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop("_pid", "_local", "_offset")
 
 
-def running_totals(df: DataFrame, keys: list[str], order: list, values: dict[str, Column]) -> DataFrame:
-    """Exclusive running sums within ``keys`` in ``order`` (rows strictly before).
+def running_totals(df: DataFrame, keys: list[str], order: list, values: dict[str, Column],
+                   how: str | dict[str, str] = "sum") -> DataFrame:
+    """Exclusive running sums (or maxima) within ``keys`` in ``order``: over rows strictly before.
 
     One range-partitioned sort over (keys, order) spreads even a hot key over
-    many partitions. Each partition sums its own rows per key; the offset of a
-    (partition, key) pair is the total of that key in earlier partitions (a
-    window over one row per partition and key); a window inside each
-    (partition, key) adds the local running part. ``values`` maps output names
-    to the columns summed; a column of ones gives the count of earlier rows.
+    many partitions. Each partition reduces its own rows per key; the offset of
+    a (partition, key) pair reduces that key over earlier partitions (a window
+    over one row per partition and key); a window inside each (partition, key)
+    adds the local running part. ``values`` maps output names to columns; a
+    column of ones gives the count of earlier rows. ``how`` is "sum" or "max",
+    for all values or per name. Sums of nothing are 0; maxima of nothing are NULL.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    ops = {n: (how if isinstance(how, str) else how.get(n, "sum")) for n in values}
+    reducer = {"sum": F.sum, "max": F.max}
     staged = df.withColumns({f"_v_{n}": c for n, c in values.items()})
     ordered = staged.orderBy(*[F.col(k) for k in keys], *order).checkpoint(eager=True)
     tagged = ordered.withColumn("_pid", F.spark_partition_id())
-    part = tagged.groupBy("_pid", *keys).agg(*[F.sum(f"_v_{n}").alias(f"_p_{n}") for n in values])
+    part = tagged.groupBy("_pid", *keys).agg(*[reducer[ops[n]](f"_v_{n}").alias(f"_p_{n}") for n in values])
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offs = part.select(
-        "_pid", *keys, *[F.coalesce(F.sum(f"_p_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in values]
-    )
+    offs = part.select("_pid", *keys, *[reducer[ops[n]](f"_p_{n}").over(earlier).alias(f"_o_{n}") for n in values])
     renamed = offs
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_k_{k}")
@@ -77,9 +79,14 @@ def running_totals(df: DataFrame, keys: list[str], order: list, values: dict[str
         cond = cond & tagged[k].eqNullSafe(renamed[f"_k_{k}"])
     joined = tagged.join(renamed, cond, "left").drop(renamed["_pid"]).drop(*[f"_k_{k}" for k in keys])
     local = Window.partitionBy("_pid", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    out = joined.withColumns(
-        {n: F.col(f"_o_{n}") + F.coalesce(F.sum(f"_v_{n}").over(local), F.lit(0)) for n in values}
-    )
+    cols = {}
+    for n in values:
+        inside = reducer[ops[n]](f"_v_{n}").over(local)
+        if ops[n] == "sum":
+            cols[n] = F.coalesce(F.col(f"_o_{n}"), F.lit(0)) + F.coalesce(inside, F.lit(0))
+        else:
+            cols[n] = F.greatest(F.col(f"_o_{n}"), inside)
+    out = joined.withColumns(cols)
     return out.drop("_pid", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])
 
 

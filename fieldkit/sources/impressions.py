@@ -35,8 +35,8 @@ def current_impressions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strip_ws(c: Column) -> Column:
-    """Trim leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim leading and trailing white space, Unicode spaces included."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def clean_category(c: Column) -> Column:
