@@ -1,0 +1,8 @@
+"""DuckDB statements of what some jobs return, over the input tables
+registered as views under their own names. Tests compare each job with its
+statement; jobs whose answer SQL cannot state (random draws, fitted models)
+have none."""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
