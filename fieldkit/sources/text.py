@@ -43,14 +43,15 @@ def parse_field_sparse(lines: DataFrame, line: str = "line", key: str = "line_no
     triples = F.slice("_tok", 2, 1 << 30)
     all_ok = F.forall(triples, lambda t: t.rlike(_TRIPLE))
     parsed_triples = F.transform(triples, lambda t: F.struct(
-        (F.regexp_extract(t, _TRIPLE, 1).cast("int") - 1).alias("field"),
-        (F.regexp_extract(t, _TRIPLE, 2).cast("long") - 1).alias("feature"),
-        F.regexp_extract(t, _TRIPLE, 3).cast("double").alias("value"),
+        # try_cast: the optimizer may evaluate this before the malformed rows are filtered out.
+        (F.regexp_extract(t, _TRIPLE, 1).try_cast("int") - 1).alias("field"),
+        (F.regexp_extract(t, _TRIPLE, 2).try_cast("long") - 1).alias("feature"),
+        F.regexp_extract(t, _TRIPLE, 3).try_cast("double").alias("value"),
     ))
     checked = staged.withColumn("_ok", label_ok & all_ok & (F.size("_tok") >= 1))
     good = checked.where("_ok").select(
         key,
-        F.when(label_tok.cast("double") > 0, 1).otherwise(0).alias("label"),
+        F.when(label_tok.try_cast("double") > 0, 1).otherwise(0).alias("label"),
         parsed_triples.alias("features"),
         "impression",
     )
