@@ -260,3 +260,104 @@ def encode_target_oof_multiclass(spark, base):
     folded = stratified_folds(staged, "device", [F.col("_u"), F.col("imp_id")], 5).drop("_u")
     out = encode.target_out_of_fold_multiclass(folded, "level", "device", classes, "fold")
     return out.select("imp_id", "fold", "enc")
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statements over the input tables registered as views under their own
+# names; the tests compare each job above with its statement.
+
+CURRENT_IMPRESSIONS_CTE = """
+cur AS (
+    SELECT * FROM impressions
+    QUALIFY row_number() OVER (PARTITION BY imp_id ORDER BY loaded_at DESC) = 1
+)"""
+
+LATEST_IMPRESSIONS_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE}
+SELECT imp_id, user_id, site_id,
+       nullif(lower(regexp_replace(ad_category, '^\\s+|\\s+$', '', 'g')), '') AS ad_category,
+       device, event_time, loaded_at,
+       CASE WHEN age < 0 OR age > 120 THEN NULL ELSE age END AS age,
+       CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
+       bid_price, label, split
+FROM cur
+"""
+
+USER_BID_RANGE_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE}
+SELECT imp_id, user_id,
+       min(bid_price) OVER (PARTITION BY user_id) AS min_bid,
+       max(bid_price) OVER (PARTITION BY user_id) AS max_bid
+FROM cur
+"""
+
+SITE_MEAN_INCOME_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE}
+SELECT imp_id, site_id,
+       avg(CASE WHEN isnan(income) THEN NULL ELSE income END) OVER (PARTITION BY site_id) AS site_mean_income
+FROM cur
+"""
+
+SITE_MEDIAN_BID_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE}
+SELECT imp_id, site_id, median(bid_price) OVER (PARTITION BY site_id) AS site_median_bid
+FROM cur
+"""
+
+USER_MODE_DEVICE_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE},
+counts AS (SELECT user_id, device, count(*) AS n FROM cur WHERE device IS NOT NULL GROUP BY user_id, device),
+best AS (
+    SELECT user_id, device AS user_mode_device FROM counts
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, device ASC) = 1
+)
+SELECT imp_id, cur.user_id, user_mode_device FROM cur LEFT JOIN best ON cur.user_id = best.user_id
+"""
+
+USER_CATEGORY_ENTROPY_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE},
+cats AS (
+    SELECT imp_id, user_id, nullif(lower(regexp_replace(ad_category, '^\\s+|\\s+$', '', 'g')), '') AS cat FROM cur
+),
+counts AS (SELECT user_id, cat, count(*) AS n FROM cats WHERE cat IS NOT NULL GROUP BY user_id, cat),
+ent AS (
+    SELECT user_id, 0.0 - sum((n / t) * log2(n / t)) AS user_cat_entropy
+    FROM (SELECT *, sum(n) OVER (PARTITION BY user_id) AS t FROM counts) GROUP BY user_id
+)
+SELECT imp_id, cats.user_id, user_cat_entropy FROM cats LEFT JOIN ent ON cats.user_id = ent.user_id
+"""
+
+SITE_BID_SPREAD_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE}
+SELECT imp_id, site_id,
+       stddev_samp(bid_price) OVER (PARTITION BY site_id) AS site_std_bid,
+       var_samp(bid_price) OVER (PARTITION BY site_id) AS site_var_bid
+FROM cur
+"""
+
+_SITE_BID_MOMENTS_CTE = f"""
+WITH {CURRENT_IMPRESSIONS_CTE},
+centred AS (SELECT imp_id, site_id, bid_price - avg(bid_price) OVER (PARTITION BY site_id) AS d FROM cur),
+moments AS (
+    SELECT imp_id, site_id,
+           avg(d * d) OVER (PARTITION BY site_id) AS m2,
+           avg(d * d * d) OVER (PARTITION BY site_id) AS m3,
+           avg(d * d * d * d) OVER (PARTITION BY site_id) AS m4
+    FROM centred
+)"""
+
+SITE_BID_SKEW_SQL = _SITE_BID_MOMENTS_CTE + """
+SELECT imp_id, site_id, CASE WHEN m2 = 0 THEN NULL ELSE m3 / pow(m2, 1.5) END AS site_skew_bid FROM moments
+"""
+
+SITE_BID_KURTOSIS_SQL = _SITE_BID_MOMENTS_CTE + """
+SELECT imp_id, site_id, CASE WHEN m2 = 0 THEN NULL ELSE m4 / (m2 * m2) - 3 END AS site_kurt_bid FROM moments
+"""
+
+SITE_SIZE_FREQUENCY_SQL = f"""
+WITH {CURRENT_IMPRESSIONS_CTE}
+SELECT imp_id, site_id,
+       count(*) OVER (PARTITION BY site_id) AS site_size,
+       count(*) OVER (PARTITION BY site_id) / count(*) OVER () AS site_freq
+FROM cur
+"""
