@@ -16,8 +16,8 @@ def test_label_set_f1_matches_hand_count(spark):
     got = metrics.label_sets_f1(df).first()
     tp, fp, fn = 2, 1, 2
     assert got["micro_f1"] == pytest.approx(2 * tp / (2 * tp + fp + fn))
-    # Per label: a 1.0, b 1.0, c 0.0.
-    assert got["macro_f1"] == pytest.approx(2 / 3)
+    # Per label: a 1.0, b 2/3 (one hit, one miss), c 0.0.
+    assert got["macro_f1"] == pytest.approx((1 + 2 / 3 + 0) / 3)
 
 
 def test_perplexity_matches_direct_count(spark, tiny):
