@@ -3,8 +3,8 @@
 metric_multilabel_f1 scores a keyword tagger: an example's gold labels are
 its keywords, its predicted labels the known keywords that occur as words of
 its title or body. metric_perplexity scores a unigram language model with
-add-one smoothing, fitted on the training files of the corpus and evaluated
-on held-out files chosen by a seeded hash of the file id.
+add-one smoothing, fitted on the training documents of the corpus and evaluated
+on held-out documents chosen by a seeded hash of the document key.
 """
 
 from __future__ import annotations
@@ -60,7 +60,7 @@ def metric_multilabel_f1(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_perplexity(spark: SparkSession, base: str, held_out: float = HELD_OUT_SHARE) -> DataFrame:
     words = corpus.corpus_words(spark, base).withColumn(
-        "held_out", uniform(SEED, F.col("file_id")) < F.lit(held_out))
+        "held_out", uniform(SEED, F.col("file_id"), F.col("doc_idx")) < F.lit(held_out))
     train = words.where(~F.col("held_out"))
     counts = train.groupBy("word").agg(F.count(F.lit(1)).alias("c"))
     # Two scalars: training tokens and the vocabulary size (training words plus one for unseen words).

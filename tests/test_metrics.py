@@ -20,12 +20,12 @@ def test_label_set_f1_matches_hand_count(spark):
     assert got["macro_f1"] == pytest.approx((1 + 2 / 3 + 0) / 3)
 
 
-def test_perplexity_matches_direct_count(spark, small):
-    got = metrics.metric_perplexity(spark, small).first()
-    words = corpus.corpus_words(spark, small)
+def test_perplexity_matches_direct_count(spark, tiny):
+    got = metrics.metric_perplexity(spark, tiny).first()
+    words = corpus.corpus_words(spark, tiny)
     from fieldkit.functions.hashing import uniform
     from pyspark.sql import functions as F
-    rows = words.select("word", (uniform(metrics.SEED, F.col("file_id")) < metrics.HELD_OUT_SHARE).alias("h")).collect()
+    rows = words.select("word", (uniform(metrics.SEED, F.col("file_id"), F.col("doc_idx")) < metrics.HELD_OUT_SHARE).alias("h")).collect()
     train = [r["word"] for r in rows if not r["h"]]
     test = [r["word"] for r in rows if r["h"]]
     counts = {}
