@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import id_files
+from fieldkit.llm import fingerprints, id_files, packing
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -22,3 +22,13 @@ def token_id_files(spark: SparkSession, base: str) -> DataFrame:
     folder = table_path(spark, "corpus_ids")
     id_files.write_ids(read_table(spark, base, "documents"), folder, tokenizer_path(), end_id=2)
     return id_files.read_ids(spark, folder, {"ids_crc32": ("long", id_files.checksum)})
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Pack the corpus into training sequences of at most 2048 ids."""
+    return packing.pack(read_table(spark, base, "documents"), tokenizer_path(), end_id=1)
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint every document and a half-replaced version of it, and compare them."""
+    return fingerprints.fingerprint_edits(read_table(spark, base, "documents"))
