@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import fingerprints, id_files, packing
+from fieldkit.llm import fingerprints, id_files, packing, secret_scan
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -32,3 +32,8 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint every document and a half-replaced version of it, and compare them."""
     return fingerprints.fingerprint_edits(read_table(spark, base, "documents"))
+
+
+def secrets_found(spark: SparkSession, base: str) -> DataFrame:
+    """Find credentials in every document, by pattern and by inferred format."""
+    return secret_scan.scan(read_table(spark, base, "documents"))
