@@ -6,8 +6,8 @@ order. The folder then holds two Parquet tables:
 
 * ``codebook``: one row, the code length of every id (0: unused). Canonical codes
   follow from the lengths alone.
-* ``blocks``: one row per block of about a million ids. ``payload`` is the bit
-  stream, ``checkpoints`` the bit offset of every 512th id, ``doc_ids`` and
+* ``blocks``: one row per block of about 131,000 ids. ``payload`` is the bit
+  stream, ``checkpoints`` the bit offset of every 128th id, ``doc_ids`` and
   ``lengths`` the documents in it. A block needs no other block to be read.
 
 A reader decodes all checkpoints of a block side by side through one lookup table
@@ -32,8 +32,8 @@ from fieldkit.llm.token_ids import slices, worker_encoder
 from fieldkit.session import write_table
 
 LONGEST_CODE = 18
-BLOCK_IDS = 1 << 20
-CHECKPOINT_IDS = 512
+BLOCK_IDS = 1 << 17
+CHECKPOINT_IDS = 128
 SLICE_BYTES = 4_000_000
 
 
@@ -125,12 +125,12 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def run(batches):
         encoder, squeeze = worker_encoder(tokenizer), zstandard.ZstdCompressor(level=1)
-        end = np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4")
         narrow = "<u2" if len(encoder.opens) <= 1 << 16 and end_id < 1 << 16 else "<u4"
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             for a, b in slices([len(t) for t in texts], SLICE_BYTES):
-                ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode(texts[a:b])]
+                ids = [np.concatenate([x, end]) for x in encoder.encode(texts[a:b])]
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], part["_range"], pa.array([len(x) for x in ids], pa.int64()),
@@ -143,7 +143,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
 
 def _plain(ids: bytes, width: int) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(ids), f"<u{width}")
+    return np.frombuffer(zstandard.decompress(ids), f"<u{width}")
 
 
 def id_counts(rows: DataFrame) -> np.ndarray:
@@ -152,8 +152,9 @@ def id_counts(rows: DataFrame) -> np.ndarray:
     def run(batches):
         total = np.zeros(1, "i8")
         for batch in batches:
-            for ids, width in zip(batch["ids"].to_pylist(), batch["width"].to_pylist(), strict=True):
-                part = np.bincount(_plain(ids, width))
+            texts = [_plain(*x) for x in zip(batch["ids"].to_pylist(), batch["width"].to_pylist(), strict=True)]
+            for a, b in slices([len(t) for t in texts], BLOCK_IDS):
+                part = np.bincount(np.concatenate(texts[a:b]))
                 if len(part) > len(total):
                     part, total = total, part
                 total[: len(part)] += part

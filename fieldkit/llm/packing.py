@@ -137,8 +137,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
             for a, b in slices([len(t) for t in texts], SLICE_BYTES):
                 full = []
                 for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b]), strict=True):
-                    kept[number] = (doc_id, memoryview(ids + end))
-                    n, start = len(ids) // 4 + 1, 0
+                    kept[number] = (doc_id, memoryview(ids.astype("<u4").tobytes() + end))
+                    n, start = len(ids) + 1, 0
                     while n - start >= shelves.contexts[0]:
                         full.append((shelves.contexts[0], [(number, start, shelves.contexts[0])]))
                         start += shelves.contexts[0]
