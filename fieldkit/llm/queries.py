@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import fingerprints, id_files, packing, secret_scan
+from fieldkit.llm import fingerprints, id_files, line_dedup, packing, secret_scan
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -37,3 +37,9 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 def secrets_found(spark: SparkSession, base: str) -> DataFrame:
     """Find credentials in every document, by pattern and by inferred format."""
     return secret_scan.scan(read_table(spark, base, "documents"))
+
+
+def lines_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """Cut lines that repeat an earlier line of the corpus, exactly or nearly, from every document."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return line_dedup.without_repeats(docs)
