@@ -126,7 +126,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches):
         encoder, squeeze = worker_encoder(tokenizer), zstandard.ZstdCompressor(level=1)
         end = np.array([end_id], "<u4")
-        narrow = "<u2" if len(encoder.opens) <= 1 << 16 and end_id < 1 << 16 else "<u4"
+        narrow = "<u2" if len(encoder.spaced) <= 1 << 16 and end_id < 1 << 16 else "<u4"
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             for a, b in slices([len(t) for t in texts], SLICE_BYTES):

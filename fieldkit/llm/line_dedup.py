@@ -15,11 +15,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldkit.session import write_table
+
 EDITS = 2
+#: A written table of at most so many short rows is broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 400_000
 #: Lines below so many characters are ordinary repeats, such as headings, and stay.
 SHORTEST = 30
 
 
+def small_side(table: DataFrame) -> DataFrame:
+    """``table``, to be broadcast if its counted rows allow it."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:
     """0-based start and size of segment ``i`` of a line of ``length`` characters."""
     parts = edits + 1
@@ -62,7 +71,9 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     met = made.withColumns({
         "low": F.min("h").over(group), "high": F.max("h").over(group), "any_own": F.max("own").over(group),
     }).where(F.col("any_own") & (F.col("low") != F.col("high"))).select("key", "own", "h").distinct()
-    texts = lines.join(met.select("h").distinct(), "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
+    met = write_table(met, lines.sparkSession, "near_lines")
+    few = small_side(write_table(met.select("h").distinct(), lines.sparkSession, "near_lines"))
+    texts = lines.join(few, "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
     both = met.join(texts, "h")
     a = both.where("own").select("key", F.col("h").alias("h"), F.col("line").alias("line"))
     b = both.select("key", F.col("h").alias("other"), F.col("line").alias("other_line"))
@@ -77,13 +88,14 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     Before means in a document with a smaller doc_id, or higher up in the same one.
     """
     lines = lines_of(docs)
-    firsts = lines.groupBy("h").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    places = write_table(lines.select("h", "doc_id", "at"), docs.sparkSession, "line_places")
+    firsts = places.groupBy("h").agg(F.min(F.struct("doc_id", "at")).alias("first"))
     pairs = near_lines(lines, edits)
     both = pairs.select("h", "other").union(pairs.select("other", "h"))
     earliest = both.join(firsts.select(F.col("h").alias("other"), F.col("first").alias("near")), "other").groupBy("h").agg(F.min("near").alias("near"))
     seen = firsts.join(earliest, "h", "left").select("h", F.least("first", "near").alias("seen"))
     here = F.struct("doc_id", "at")
-    gone = lines.select("h", "doc_id", "at").join(seen, "h").where(F.col("seen") < here)
+    gone = places.join(seen, "h").where(F.col("seen") < here)
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("repeated"))
 
 
@@ -94,10 +106,11 @@ def without_repeats(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     the same lines, and other columns stay as they are.
     """
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    gone = repeated_lines(known.select("doc_id", "text"), edits).withColumnRenamed("doc_id", "_doc_id")
+    gone = repeated_lines(known.select("doc_id", "text"), edits).toDF("_doc_id", "_repeated")
+    gone = small_side(write_table(gone, docs.sparkSession, "repeated_lines"))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_repeated", i))
-    joined = docs.join(gone.withColumnRenamed("repeated", "_repeated"), F.col("doc_id") == F.col("_doc_id"), "left")
+    joined = docs.join(gone, F.col("doc_id") == F.col("_doc_id"), "left")
     return joined.withColumns({
         "n_lines": F.coalesce(F.size(lines), F.lit(0)),
         "n_removed": F.coalesce(F.size("_repeated"), F.lit(0)),

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import fingerprints, id_files, line_dedup, packing, secret_scan
+from fieldkit.llm import fingerprints, id_files, line_dedup, near_dedup, packing, secret_scan
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -43,3 +43,8 @@ def lines_deduplicated(spark: SparkSession, base: str) -> DataFrame:
     """Cut lines that repeat an earlier line of the corpus, exactly or nearly, from every document."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return line_dedup.without_repeats(docs)
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Give every document the class of its equal and near-equal documents."""
+    return near_dedup.near_classes(read_table(spark, base, "documents"))
