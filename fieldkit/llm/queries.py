@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import fingerprints, id_files, line_dedup, near_dedup, packing, secret_scan
+from fieldkit.llm import fingerprints, id_files, line_dedup, near_dedup, packing, repeated_text, secret_scan
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -48,3 +48,8 @@ def lines_deduplicated(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Give every document the class of its equal and near-equal documents."""
     return near_dedup.near_classes(read_table(spark, base, "documents"))
+
+
+def repeated_text_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Cut every 50-byte string that an earlier document has from every document."""
+    return repeated_text.cut_repeats(read_table(spark, base, "documents")).drop("kept")
