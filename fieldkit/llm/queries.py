@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import fingerprints, id_files, line_dedup, near_dedup, packing, repeated_text, secret_scan
+from fieldkit.llm import fingerprints, id_files, line_dedup, near_dedup, packing, repeated_text, secret_scan, surrogates
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 
+SURROGATE_KEY_CONF = "spark.fieldkit.surrogateKey"
+
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -53,3 +56,13 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def repeated_text_removed(spark: SparkSession, base: str) -> DataFrame:
     """Cut every 50-byte string that an earlier document has from every document."""
     return repeated_text.cut_repeats(read_table(spark, base, "documents")).drop("kept")
+
+
+def personal_data_replaced(spark: SparkSession, base: str) -> DataFrame:
+    """Replace personal data in every document by made-up values of the same format.
+
+    The key is read from ``spark.fieldkit.surrogateKey``; unset, one is drawn for this
+    run alone, and nobody can trace its surrogates.
+    """
+    key = spark.conf.get(SURROGATE_KEY_CONF, None) or secrets.token_hex(16)
+    return surrogates.replaced(read_table(spark, base, "documents").select("doc_id", "text"), key)
