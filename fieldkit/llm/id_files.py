@@ -79,18 +79,19 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
 
 def pack_bits(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The ids' bit stream, and the bit offset of every ``CHECKPOINT_IDS``-th id."""
-    size = lengths[ids].astype("i8")
+    sizes = lengths.astype("i8")
+    aligned = codes << (64 - np.maximum(sizes, 1)).astype("u8")
+    size = sizes[ids]
     ends = np.cumsum(size)
     at = ends - size
     words = np.zeros(int(ends[-1]) // 64 + 2, "u8")
-    first, inside = at >> 6, at & 63
-    room = 64 - inside - size
-    code = codes[ids]
-    high = np.where(room >= 0, code << np.maximum(room, 0).astype("u8"), code >> np.maximum(-room, 0).astype("u8"))
+    first, inside, code = at >> 6, (at & 63).astype("u8"), aligned[ids]
     heads = np.flatnonzero(np.diff(first, prepend=-1))
-    words[first[heads]] = np.bitwise_or.reduceat(high, heads)
-    over = np.flatnonzero(room < 0)
-    words[first[over] + 1] |= code[over] << (64 + room[over]).astype("u8")
+    words[first[heads]] = np.bitwise_or.reduceat(code >> inside, heads)
+    # A code that runs over the end of a word is the last to start in it.
+    lasts = np.append(heads[1:], len(ids)) - 1
+    over = lasts[(ends[lasts] - 1) >> 6 > first[lasts]]
+    words[first[over] + 1] |= code[over] << (np.uint64(64) - inside[over])
     return words.astype(">u8").tobytes()[: (int(ends[-1]) + 7) // 8], at[::CHECKPOINT_IDS]
 
 
@@ -178,7 +179,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None
         held, total, where, number = [], 0, None, 0
 
         def block():
-            ids = np.concatenate([x for _, x in held]).astype("i8")
+            ids = np.concatenate([x for _, x in held])
             payload, points = pack_bits(ids, lengths, codes)
             return pa.RecordBatch.from_pylist([{
                 "part": where, "block": number, "n_ids": total, "doc_ids": [d for d, _ in held],

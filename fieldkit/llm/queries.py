@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import fingerprints, id_files, line_dedup, near_dedup, packing, repeated_text, secret_scan, surrogates
+from fieldkit.llm import decontamination, fingerprints, id_files, line_dedup, near_dedup, packing, repeated_text, secret_scan, surrogates
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -66,3 +66,8 @@ def personal_data_replaced(spark: SparkSession, base: str) -> DataFrame:
     """
     key = spark.conf.get(SURROGATE_KEY_CONF, None) or secrets.token_hex(16)
     return surrogates.replaced(read_table(spark, base, "documents").select("doc_id", "text"), key)
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """List the documents that hold a benchmark passage, with the passage."""
+    return decontamination.leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
