@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldkit.llm.line_dedup import small_side
 from fieldkit.llm.token_ids import slices
 from fieldkit.llm.words import words_of
 from fieldkit.session import write_table
@@ -221,4 +222,5 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage; rows without an id stay."""
     found = leaks(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
+    found = small_side(write_table(found, docs.sparkSession, "leaks"))
     return docs.join(found, F.col("doc_id") == F.col("_leak"), "left_anti")

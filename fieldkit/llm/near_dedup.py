@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.llm.components import components
 from fieldkit.llm.dart_minhash import signatures
+from fieldkit.llm.line_dedup import small_side
 from fieldkit.llm.token_ids import slices
 from fieldkit.llm.words import mixed, shingles
 from fieldkit.session import write_table
@@ -152,4 +153,5 @@ def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     Rows without an id stay.
     """
     copies = near_classes(docs, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"))
+    copies = small_side(write_table(copies, docs.sparkSession, "copies"))
     return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")

@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import decontamination, fingerprints, id_files, line_dedup, near_dedup, packing, repeated_text, secret_scan, surrogates
+from fieldkit.llm import decontamination, fingerprints, id_files, line_dedup, near_dedup, packing, quality, repeated_text, secret_scan, surrogates
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def personal_data_replaced(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     """List the documents that hold a benchmark passage, with the passage."""
     return decontamination.leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def text_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Give every document its perplexity under a model of trusted text, and whether it is kept."""
+    return quality.judged(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
