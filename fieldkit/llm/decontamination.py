@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.line_dedup import small_side
-from fieldkit.llm.token_ids import slices
+from fieldkit.llm.token_ids import slices, text_slices
 from fieldkit.llm.words import words_of
 from fieldkit.session import write_table
 
@@ -35,7 +35,9 @@ SHARED, ANSWERED = 0.7, 0.6
 ANSWER_WORDS = 5
 #: Most passages that every task can hold; a larger benchmark is searched part by part.
 MOST_ITEMS = 100_000
-SLICE_CHARS = 2_000_000
+SLICE_BYTES = 2_000_000
+#: Words whose vectors are summed at a time; so few stay in a processor's cache.
+GATHERED = 1 << 11
 #: Words this common (in e^-1 of all documents or more) are left out of the cosine, not of later checks.
 LEAST_IDF = 1.0
 
@@ -66,12 +68,11 @@ def numbered(docs: DataFrame, bench: Benchmark) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for a, b in slices([len(t) for t in texts], SLICE_CHARS):
-                at, edges, names = words_of(texts[a:b])
+            for part, texts in text_slices(batch, SLICE_BYTES):
+                at, edges, names = words_of(texts)
                 codes = np.array([numbers.get(w, 0) for w in names] or [0], "<u4")[at]
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(a, b - a),
+                    part["doc_id"],
                     pa.array([codes[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
                 ], ["doc_id", "words"])
 
@@ -158,8 +159,8 @@ def window_vectors(words: np.ndarray, edges: np.ndarray, space: np.ndarray, idf:
     size = np.bincount(block, weights=idf[words] ** 2, minlength=halves.sum())
     sums = np.zeros((halves.sum(), space.shape[1]), "f4")
     told = np.flatnonzero((words > 0) & (idf[words] >= LEAST_IDF))
-    for a in range(0, len(told), 1 << 16):
-        part = told[a: a + (1 << 16)]
+    for a in range(0, len(told), GATHERED):
+        part = told[a: a + GATHERED]
         heads = np.flatnonzero(np.diff(block[part], prepend=-1))
         sums[block[part[heads]]] += np.add.reduceat(space[words[part]], heads)
     # A text's last half joins the one before it; a lone half is a window.
@@ -168,9 +169,11 @@ def window_vectors(words: np.ndarray, edges: np.ndarray, space: np.ndarray, idf:
     starts = np.flatnonzero((place < halves[text] - 1) | (halves[text] == 1))
     follow = np.minimum(starts + 1, len(text) - 1)
     paired = halves[text[starts]] > 1
-    vectors = sums[starts] + sums[follow] * paired[:, None]
+    vectors = sums[starts]
+    vectors[paired] += sums[follow[paired]]
     norm = np.sqrt(size[starts] + size[follow] * paired)
-    return text[starts], place[starts] * half, vectors / np.maximum(norm, 1e-9)[:, None]
+    vectors /= np.maximum(norm, 1e-9).astype("f4")[:, None]
+    return text[starts], place[starts] * half, vectors
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -188,7 +191,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     idf = inverse_frequency(rows, len(bench.numbers))
     space = latent_space(spark, bench, idf)
     told = (space * (idf * (idf >= LEAST_IDF))[:, None]).astype("f4")
-    passages = np.stack([told[w].sum(axis=0) / max(np.sqrt((idf[w] ** 2).sum()), 1e-9) for w in bench.words])
+    passages = np.stack([told[w].sum(axis=0) / max(np.sqrt((idf[w] ** 2).sum()), 1e-9) for w in bench.words]).astype("f4")
     keys = [a[a > 0] if len(a) else w[np.argsort(-idf[w], kind="stable")[:ANSWER_WORDS]]
             for a, w in zip(bench.answers, bench.words, strict=True)]
     items, ids = bench.words, bench.ids
@@ -223,4 +226,4 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark passage; rows without an id stay."""
     found = leaks(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
     found = small_side(write_table(found, docs.sparkSession, "leaks"))
-    return docs.join(found, F.col("doc_id") == F.col("_leak"), "left_anti")
+    return docs.join(found, docs["doc_id"] == found["_leak"], "left_anti")

@@ -28,13 +28,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldkit.llm.ordering import in_order, with_range
-from fieldkit.llm.token_ids import slices, worker_encoder
+from fieldkit.llm.token_ids import slices, text_slices, worker_encoder
 from fieldkit.session import write_table
 
 LONGEST_CODE = 18
 BLOCK_IDS = 1 << 17
 CHECKPOINT_IDS = 128
-SLICE_BYTES = 4_000_000
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -129,10 +128,8 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         end = np.array([end_id], "<u4")
         narrow = "<u2" if len(encoder.spaced) <= 1 << 16 and end_id < 1 << 16 else "<u4"
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for a, b in slices([len(t) for t in texts], SLICE_BYTES):
-                ids = [np.concatenate([x, end]) for x in encoder.encode(texts[a:b])]
-                part = batch.slice(a, b - a)
+            for part, texts in text_slices(batch):
+                ids = [np.concatenate([x, end]) for x in encoder.encode(texts)]
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], part["_range"], pa.array([len(x) for x in ids], pa.int64()),
                     pa.array([squeeze.compress(x.astype(narrow).tobytes()) for x in ids], pa.binary()),

@@ -20,13 +20,15 @@ from fieldkit.session import write_table
 EDITS = 2
 #: A written table of at most so many short rows is broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 400_000
+BROADCAST_BYTES = 48_000_000
 #: Lines below so many characters are ordinary repeats, such as headings, and stay.
 SHORTEST = 30
 
 
-def small_side(table: DataFrame) -> DataFrame:
-    """``table``, to be broadcast if its counted rows allow it."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def small_side(table: DataFrame, packed: str | None = None) -> DataFrame:
+    """``table``, to be broadcast if its counted rows, and the bytes in its column ``packed``, allow it."""
+    size = table.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(packed) if packed else F.lit(0)).alias("bytes")).first()
+    return F.broadcast(table) if size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES else table
 
 
 def segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fieldkit.llm.components import components
 from fieldkit.llm.dart_minhash import signatures
 from fieldkit.llm.line_dedup import small_side
-from fieldkit.llm.token_ids import slices
+from fieldkit.llm.token_ids import text_slices
 from fieldkit.llm.words import mixed, shingles
 from fieldkit.session import write_table
 
@@ -33,7 +33,7 @@ COORDINATES = 400
 BANDS, ROWS = 24, 5
 #: An estimate may lie this far below the wanted similarity.
 SLACK = 0.02
-SLICE_CHARS = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Documents of one group compared at a time; a larger group goes on with one per class found.
 GROUP_ROWS = 50_000
 
@@ -43,22 +43,22 @@ def signed(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            ids, texts = batch["doc_id"].to_pylist(), [t or "" for t in batch["text"].to_pylist()]
-            for a, b in slices([len(t) for t in texts], SLICE_CHARS):
-                runs, owner = shingles(texts[a:b], WORDS)
+            for part, texts in text_slices(batch, SLICE_BYTES):
+                ids, n = part["doc_id"].to_pylist(), len(texts)
+                runs, owner = shingles(texts, WORDS)
                 order = np.lexsort((runs, owner))
                 runs, owner = runs[order], owner[order]
                 new = np.flatnonzero(np.diff(runs, prepend=0).astype(bool) | (np.diff(owner, prepend=-1) != 0))
                 weights = np.diff(np.append(new, len(runs))).astype("f8")
-                darts = signatures(runs[new], weights, owner[new], b - a, COORDINATES)
-                keys = np.zeros((b - a, BANDS), "u8")
+                darts = signatures(runs[new], weights, owner[new], n, COORDINATES)
+                keys = np.zeros((n, BANDS), "u8")
                 for row in range(ROWS):
                     keys = mixed(keys + darts[:, row: BANDS * ROWS: ROWS] + np.arange(BANDS, dtype="u8"))
                 small = (darts >> np.uint64(40)).astype("u1")
                 digests = [hashlib.blake2b((t or f"\0{d}").encode("utf-8", "surrogatepass"), digest_size=16).digest()
-                           for d, t in zip(ids[a:b], texts[a:b], strict=True)]
+                           for d, t in zip(ids, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[a:b], pa.int64()), pa.array(digests, pa.binary()),
+                    pa.array(ids, pa.int64()), pa.array(digests, pa.binary()),
                     pa.array([k if d[0] else [] for k, d in zip(keys.astype("i8").tolist(), darts, strict=True)], pa.list_(pa.int64())),
                     pa.array([x.tobytes() for x in small], pa.binary()),
                 ], ["doc_id", "digest", "keys", "signature"])
@@ -154,4 +154,4 @@ def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     copies = near_classes(docs, similarity).where("doc_id <> class_id").select(F.col("doc_id").alias("_copy"))
     copies = small_side(write_table(copies, docs.sparkSession, "copies"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["_copy"], "left_anti")

@@ -23,7 +23,7 @@ def with_range(df: DataFrame, key: str, name: str = "_range") -> DataFrame:
     place = F.coalesce(F.col(key), F.lit(_FIRST)).cast("double")
     grid = [i / parts for i in range(1, parts)]
     edges = df.select(place.alias("k")).approxQuantile("k", grid, 1 / (4 * parts)) if grid else []
-    splits = [float("-inf"), *sorted(set(edges)), float("inf")]
+    splits = [float("-inf"), *sorted({0.0, *edges}), float("inf")]
     cut = Bucketizer(splits=splits, inputCol="_place", outputCol=name).transform(df.withColumn("_place", place))
     return cut.withColumn(name, F.col(name).cast("int")).drop("_place")
 

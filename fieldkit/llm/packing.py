@@ -23,11 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldkit.llm.token_ids import slices, worker_encoder
+from fieldkit.llm.token_ids import text_slices, worker_encoder
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 1 << 17
-SLICE_BYTES = 4_000_000
 
 Piece = tuple[int, int, int]  # document, first id, number of ids
 
@@ -133,10 +132,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
                 [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
         for batch in batches:
-            doc_ids, texts = batch["doc_id"].to_pylist(), [t or "" for t in batch["text"].to_pylist()]
-            for a, b in slices([len(t) for t in texts], SLICE_BYTES):
+            for part, texts in text_slices(batch):
                 full = []
-                for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b]), strict=True):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
                     kept[number] = (doc_id, memoryview(ids.astype("<u4").tobytes() + end))
                     n, start = len(ids) + 1, 0
                     while n - start >= shelves.contexts[0]:

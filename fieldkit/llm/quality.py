@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.line_dedup import small_side
-from fieldkit.llm.token_ids import slices
+from fieldkit.llm.token_ids import text_slices
 from fieldkit.session import write_table
 
 ORDER = 5
@@ -32,7 +32,7 @@ QUANTILE = 0.99
 USUAL_BYTES = 200
 #: Bytes of text that are scored together with one copy of their language's model.
 BLOCK_BYTES = 24_000_000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +62,8 @@ def in_prose(texts: list[bytes]) -> np.ndarray:
 
 
 def _sliced(batch):
-    texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
-    for a, b in slices([len(t) for t in texts], SLICE_BYTES):
-        yield a, texts[a:b]
+    for part, texts in text_slices(batch, SLICE_BYTES):
+        yield part, [t.encode("utf-8", "surrogatepass") for t in texts]
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
@@ -78,13 +77,12 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     def run(batches):
         held: dict[str, list] = {}
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), object)
-            for a, part in _sliced(batch):
-                found, edges = grams(part)
-                owner = np.repeat(langs[a: a + len(part)], np.diff(edges))
-                for lang in set(langs[a: a + len(part)]):
+            for part, texts_ in _sliced(batch):
+                langs = part["lang"].to_pylist()
+                for lang in set(langs):
+                    found, _ = grams([t for t, x in zip(texts_, langs, strict=True) if x == lang])
                     mine = held.setdefault(lang, [])
-                    mine.append(np.unique(found[owner == lang], return_counts=True))
+                    mine.append(np.unique(found, return_counts=True))
                     if len(mine) > 8:
                         held[lang] = [summed(mine)]
         for lang, parts in held.items():
@@ -223,7 +221,7 @@ def perplexities(docs: DataFrame, rows: DataFrame) -> DataFrame:
                     table += zip(*(part[c].to_pylist() for c in ("size", "kind", "grams", "chances")), strict=True)
                     continue
                 scorer = scorer or Scorer(table)
-                for a, texts_ in _sliced(part):
+                for piece, texts_ in _sliced(part):
                     keys, edges = grams(texts_)
                     prose = in_prose(texts_)
                     sums = np.concatenate([[0], np.cumsum(scorer.score(keys) * prose)])
@@ -231,7 +229,7 @@ def perplexities(docs: DataFrame, rows: DataFrame) -> DataFrame:
                     size, n = np.diff(edges), counted[edges[1:]] - counted[edges[:-1]]
                     value = np.exp(-(sums[edges[1:]] - sums[edges[:-1]]) / np.maximum(n, 1))
                     yield pa.RecordBatch.from_arrays([
-                        part["doc_id"].slice(a, len(texts_)), pa.array([lang] * len(texts_), pa.string()), pa.array(size),
+                        piece["doc_id"], pa.array([lang] * len(texts_), pa.string()), pa.array(size),
                         pa.array(value, mask=n == 0)], ["doc_id", "lang", "n_bytes", "perplexity"])
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -267,4 +265,4 @@ def kept(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that ``judged`` rejects; rows without an id stay."""
     gone = judged(docs, labels).where(~F.col("keep")).select(F.col("doc_id").alias("_gone")).distinct()
     gone = small_side(write_table(gone, docs.sparkSession, "rejected"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")

@@ -6,13 +6,16 @@ strings; this one is sparse. Of all 16-byte grams in a string the one with the l
 hash is its anchor, and equal strings have equal anchors at equal places, so it is
 enough to compare the surroundings of anchors:
 
-1. Every task lists its anchors; a shuffle by gram keeps those found in two documents.
-2. The surroundings of these are read again, shuffled by gram and put into suffix
-   order. Where surroundings are equal as a whole, all but the earliest document's are
-   covered. Where a gram has several different surroundings, the strings within them
-   are sorted likewise, and each is covered if an earlier document has it.
+1. Every task lists its anchors with a hash of all bytes that a string around them can
+   reach. They are shuffled by gram. Where these surroundings are equal, all but the
+   earliest document's are covered.
+2. Where a gram has several different surroundings, the earliest document's are read
+   again and put into suffix order, and so are the strings within them. A string is
+   covered if an earlier document has it.
 3. The covered spans go back to their documents, which are cut.
 
+Documents equal to an earlier one are settled beforehand: nothing of them is left.
+
 Anchors travel as packed arrays, a few per task and shuffle partition.
 """
 
@@ -25,15 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldkit.llm.line_dedup import small_side
 from fieldkit.llm.suffix_sort import as_words, sorted_groups
-from fieldkit.llm.token_ids import slices
+from fieldkit.llm.token_ids import slices, text_slices
 from fieldkit.llm.words import mixed
 from fieldkit.session import write_table
 
 LENGTH = 50
 GRAM = 16
 REACH = LENGTH - GRAM
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def _running(values: np.ndarray, size: int, best) -> np.ndarray:
@@ -52,11 +56,11 @@ def gram_hashes(data: bytes) -> np.ndarray:
     return mixed(low * np.uint64(0x9E3779B97F4A7C15) ^ (high + np.uint64(0x632BE59BD9B4E019))) | np.uint64(1)
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gram hash, text number and place of the anchors of every string in ``texts``."""
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Gram hash, text number, place and hash of the surroundings of the anchors of every string in ``texts``."""
     long = [i for i, t in enumerate(texts) if len(t) >= LENGTH]
     if not long:
-        return np.zeros(0, "u8"), np.zeros(0, "i8"), np.zeros(0, "i8")
+        return np.zeros(0, "u8"), np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "u8")
     data = b"".join([texts[i] for i in long])
     sizes = np.array([len(texts[i]) for i in long])
     ends = np.cumsum(sizes)
@@ -68,7 +72,12 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     around = np.concatenate([np.zeros(REACH, "u8"), least, np.zeros(REACH, "u8")])
     at = np.flatnonzero(_running(around, REACH + 1, np.maximum) == hashes)
     owner = np.searchsorted(ends, at, side="right")
-    return hashes[at], np.array(long)[owner], at - (ends - sizes)[owner]
+    start, end = (ends - sizes)[owner], ends[owner]
+    # Grams that together cover what lies around the anchor, moved inward at a text's ends.
+    around = np.minimum(at - start, REACH).astype("u8") * np.uint64(LENGTH + 1) + np.minimum(end - at, LENGTH).astype("u8")
+    for shift in (*range(-REACH, 0, GRAM), *range(GRAM, REACH, GRAM), REACH):
+        around = mixed(around + hashes[np.clip(at + shift, start, end - GRAM)])
+    return hashes[at], np.array(long)[owner], at - start, around
 
 
 def _packed(parts: int, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -77,7 +86,7 @@ def _packed(parts: int, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.
     order = np.argsort(part, kind="stable")
     edges = np.searchsorted(part[order], np.arange(parts + 1))
     rows = np.flatnonzero(np.diff(edges))
-    cut = {k: v[order] for k, v in {"keys": keys, **columns}.items()}
+    cut = {k: v[order] for k, v in columns.items()}
     return pa.RecordBatch.from_arrays(
         [pa.array(rows, pa.int32()), *(pa.array([v[edges[r]: edges[r + 1]].tobytes() for r in rows], pa.binary()) for v in cut.values())],
         ["part", *cut])
@@ -88,49 +97,65 @@ def _gathered(batches, types: dict[str, str]):
     held, where = {k: [] for k in types}, None
     for batch in batches:
         for i, part in enumerate(batch["part"].to_pylist()):
-            if part != where and held["keys"]:
+            if part != where and where is not None:
                 yield {k: np.frombuffer(b"".join(v), types[k]) for k, v in held.items()}
                 held = {k: [] for k in types}
             where = part
             for k in types:
                 held[k].append(batch[k][i].as_py())
-    if held["keys"]:
+    if where is not None:
         yield {k: np.frombuffer(b"".join(v), types[k]) for k, v in held.items()}
 
 
 def _texts(batches):
-    """Slices of (ids, texts as bytes, further columns) of bounded size."""
+    """Slices of bounded size, and their texts as bytes."""
     for batch in batches:
-        texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"].to_pylist()]
-        for a, b in slices([len(t) for t in texts], SLICE_BYTES):
-            yield batch.slice(a, b - a), texts[a:b]
+        for part, texts in text_slices(batch, SLICE_BYTES):
+            yield part, [t.encode("utf-8", "surrogatepass") for t in texts]
+
+
+def _by_id(ids: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The different ids, and the packed values of each."""
+    order = np.argsort(ids, kind="stable")
+    ids, values = ids[order], values[order]
+    heads = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    return pa.array(ids[heads], pa.int64()), pa.array([x.tobytes() for x in np.split(values, heads[1:])], pa.binary())
 
 
 def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
-    """doc_id and the places of its anchors whose gram another document also has as an anchor."""
+    """doc_id with either spans that an earlier document has (``spans``), or anchors whose strings need comparing (``at``)."""
 
     def listed(batches):
         for batch, texts in _texts(batches):
-            keys, owner, at = anchors(texts)
-            yield _packed(parts, keys, {"ids": np.array(batch["doc_id"].to_pylist(), "i8")[owner], "at": at.astype("u4")})
+            keys, owner, at, around = anchors(texts)
+            # 48 bits of the gram's hash and 32 of its surroundings' tell them apart.
+            yield _packed(parts, keys, {"low": keys.astype("u4"), "high": (keys >> np.uint64(48)).astype("u2"), "around": around.astype("u4"),
+                                        "ids": np.array(batch["doc_id"].to_pylist(), "i8")[owner], "at": at.astype("u4")})
 
     def met(batches):
-        for a in _gathered(batches, {"keys": "u8", "ids": "i8", "at": "u4"}):
-            order = np.argsort(a["keys"], kind="stable")
-            keys, ids = a["keys"][order], a["ids"][order]
-            heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            several = np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads)
-            kept = np.repeat(several, np.diff(np.append(heads, len(keys))))
-            ids, at = ids[kept], a["at"][order][kept]
-            if len(ids):
-                order = np.argsort(ids, kind="stable")
-                ids, at = ids[order], at[order]
-                heads = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[heads], pa.int64()), pa.array([x.tobytes() for x in np.split(at, heads[1:])], pa.binary())], ["doc_id", "at"])
-
-    grams = docs.mapInArrow(listed, "part int, keys binary, ids binary, at binary").repartition(parts, "part")
-    return grams.sortWithinPartitions("part").mapInArrow(met, "doc_id long, at binary").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+        for a in _gathered(batches, {"low": "u4", "high": "u2", "around": "u4", "ids": "i8", "at": "u4"}):
+            keys = a["low"].astype("u8") | a["high"].astype("u8") << np.uint64(32)
+            order = np.lexsort((a["around"], keys))
+            keys, around, ids, at = keys[order], a["around"][order], a["ids"][order], a["at"][order].astype("i8")
+            new_key = np.concatenate([[True], keys[1:] != keys[:-1]])
+            heads = np.flatnonzero(new_key | np.concatenate([[True], around[1:] != around[:-1]]))
+            sizes = np.diff(np.append(heads, len(keys)))
+            first = np.minimum.reduceat(ids, heads)
+            tops = np.flatnonzero(new_key[heads])
+            several = np.minimum.reduceat(first, tops) != np.maximum.reduceat(first, tops)
+            several = np.repeat(np.repeat(several, np.diff(np.append(tops, len(heads)))), sizes)
+            later = ids > np.repeat(first, sizes)
+            if later.any():
+                spans = np.column_stack([np.maximum(at[later] - REACH, 0), at[later] + LENGTH]).astype("u4")
+                found = _by_id(ids[later], spans)
+                yield pa.RecordBatch.from_arrays([*found, pa.nulls(len(found[0]), pa.binary())], ["doc_id", "spans", "at"])
+            open_ = several & ~later
+            if open_.any():
+                found = _by_id(ids[open_], at[open_].astype("u4"))
+                yield pa.RecordBatch.from_arrays([found[0], pa.nulls(len(found[0]), pa.binary()), found[1]], ["doc_id", "spans", "at"])
+
+    grams = docs.mapInArrow(listed, "part int, low binary, high binary, around binary, ids binary, at binary").repartition(parts, "part")
+    return grams.sortWithinPartitions("part").mapInArrow(met, "doc_id long, spans binary, at binary")
 
 
 def _windows(context: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,13 +220,26 @@ def covered(a: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tuple(np.concatenate(c) for c in zip(*spans, strict=True))
 
 
+def per_document(rows: DataFrame, column: str, reduced) -> DataFrame:
+    """One row per document with its packed values put together and ``reduced``, to be broadcast if small."""
+
+    def run(batches):
+        for batch in batches:
+            values = [reduced(b"".join(x)).astype("u4").tobytes() for x in batch[column].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values, pa.binary())], ["doc_id", column])
+
+    whole = rows.groupBy("doc_id").agg(F.collect_list(column).alias(column)).mapInArrow(run, f"doc_id long, {column} binary")
+    return small_side(write_table(whole, rows.sparkSession, "text_places"), column)
+
+
 def covered_spans(docs: DataFrame, parts: int) -> DataFrame:
-    """doc_id and its spans as packed (start, end) pairs of byte places."""
-    marked = write_table(shared_anchors(docs, parts), docs.sparkSession, "shared_anchors")
+    """doc_id and its maximal spans as packed (start, end) pairs of byte places."""
+    shared = write_table(shared_anchors(docs, parts), docs.sparkSession, "shared_anchors")
+    marked = per_document(shared.where("at is not null").select("doc_id", "at"), "at", lambda at: np.unique(np.frombuffer(at, "u4")))
 
     def surroundings(batches):
         for batch, texts in _texts(batches):
-            places = [np.unique(np.frombuffer(b"".join(x), "u4")).astype("i8") for x in batch["at"].to_pylist()]
+            places = [np.frombuffer(x, "u4").astype("i8") for x in batch["at"].to_pylist()]
             places = [p[p + GRAM <= len(t)] for p, t in zip(places, texts, strict=True)]
             n = np.array([len(p) for p in places])
             owner, at = np.repeat(np.arange(len(texts)), n), np.concatenate(places)
@@ -211,25 +249,31 @@ def covered_spans(docs: DataFrame, parts: int) -> DataFrame:
             start = np.cumsum(sizes + LENGTH) - sizes
             place = start[owner] + at
             context = np.frombuffer(data, "u1")[place[:, None] + np.arange(-REACH, LENGTH)]
-            yield _packed(parts, gram_hashes(data)[place], {
-                "ids": np.array(batch["doc_id"].to_pylist(), "i8")[owner], "at": at.astype("u4"), "context": context,
+            keys = gram_hashes(data)[place]
+            yield _packed(parts, keys, {
+                "keys": keys, "ids": np.array(batch["doc_id"].to_pylist(), "i8")[owner], "at": at.astype("u4"), "context": context,
                 "before": np.minimum(at, REACH).astype("u1"), "after": np.minimum(sizes[owner] - at, LENGTH).astype("u1")})
 
     def spans(batches):
         kinds = {"keys": "u8", "ids": "i8", "at": "u4", "context": "u1", "before": "u1", "after": "u1"}
         for a in _gathered(batches, kinds):
             ids, start, end = covered(a)
-            order = np.argsort(ids, kind="stable")
-            ids, pairs = ids[order], np.column_stack([start, end])[order].astype("u4")
             if len(ids):
-                heads = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[heads], pa.int64()), pa.array([x.tobytes() for x in np.split(pairs, heads[1:])], pa.binary())], ["doc_id", "spans"])
+                yield pa.RecordBatch.from_arrays([*_by_id(ids, np.column_stack([start, end]).astype("u4"))], ["doc_id", "spans"])
 
     near = docs.join(marked, "doc_id").mapInArrow(
         surroundings, "part int, keys binary, ids binary, at binary, context binary, before binary, after binary")
-    return near.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(spans, "doc_id long, spans binary").groupBy(
-        "doc_id").agg(F.collect_list("spans").alias("spans"))
+    inner = near.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(spans, "doc_id long, spans binary")
+    found = shared.where("spans is not null").select("doc_id", "spans").union(inner)
+    return per_document(found, "spans", lambda spans: merged(np.frombuffer(spans, "u4").reshape(-1, 2)))
+
+
+def whole_copies(docs: DataFrame) -> DataFrame:
+    """doc_id and n_bytes of documents of at least ``LENGTH`` bytes that equal one with a smaller id."""
+    rows = docs.select("doc_id", F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(7), "text").alias("b"))
+    rows = write_table(rows.where(F.col("n_bytes") >= LENGTH), docs.sparkSession, "text_hashes")
+    firsts = rows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
+    return rows.join(firsts, ["a", "b"]).where("doc_id > first").select("doc_id", "n_bytes").distinct()
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -248,11 +292,18 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the bytes
     left, which can start or end within a character) and kept_sha256. Null texts count
     as empty and rows without an id keep their text. Rows that repeat an id are read as
-    one document whose texts lose the spans of both. Other columns are ignored.
+    one document whose texts lose the spans of both; if they equal an earlier document,
+    one row stands for them. Other columns are ignored.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    copies = write_table(whole_copies(docs), docs.sparkSession, "whole_copies")
+    known = small_side(copies.select(F.col("doc_id").alias("_copy"), F.col("n_bytes").alias("_bytes")))
+    # A repeated id can belong to a copy and to another text; only the copy is settled.
+    docs = docs.join(known, (F.col("doc_id") == F.col("_copy")) & (F.octet_length("text") == F.col("_bytes")), "left_anti")
     gone = covered_spans(docs.where(F.col("doc_id").isNotNull()), parts)
+    settled = copies.select("doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+                            F.lit(b"").alias("kept"), F.sha2(F.lit(b""), 256).alias("kept_sha256"))
 
     def cut(batches):
         for batch, texts in _texts(batches):
@@ -260,7 +311,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
             for text, packed in zip(texts, batch["spans"].to_pylist(), strict=True):
                 runs = np.zeros((0, 2), "i8")
                 if packed:
-                    runs = merged(np.minimum(np.frombuffer(b"".join(packed), "u4").reshape(-1, 2).astype("i8"), len(text)))
+                    runs = np.minimum(np.frombuffer(packed, "u4").reshape(-1, 2).astype("i8"), len(text))
                     runs = runs[runs[:, 0] < runs[:, 1]]
                 edges = [0, *runs.reshape(-1).tolist(), len(text)]
                 kept = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)])
@@ -270,5 +321,6 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()), strict=True))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return docs.join(gone, "doc_id", "left").mapInArrow(
+    rest = docs.join(gone, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    return rest.union(settled)

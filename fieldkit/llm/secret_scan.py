@@ -12,6 +12,7 @@ separators rather than single values.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.automata import Automaton
+from fieldkit.llm.token_ids import text_slices
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -34,6 +36,8 @@ SAMPLE = 1000
 LONGEST_EXAMPLE = 256
 #: One in so many ordinary tokens may enter the sample.
 THINNED = 64
+#: Character classes that a token is taken to be drawn from where there are no ordinary ones.
+CLASSES = 8
 #: Log-likelihood ratio from which a token counts as a credential.
 MARGIN = 5.0
 
@@ -42,8 +46,8 @@ def symbols(token: str) -> str:
     """Character classes: tokens of digits or of one case's hex digits use one symbol throughout."""
     if token.isdigit():
         return "n" * len(token)
-    if re.fullmatch(r"[0-9a-f]+", token) and re.search("[0-9]", token):
-        return "x" * len(token)
+    if re.search("[0-9]", token) and re.fullmatch("[0-9a-f]+|[0-9A-F]+", token):
+        return ("x" if token.islower() else "X") * len(token)
     return re.sub("[0-9]", "d", re.sub("[a-z]", "l", re.sub("[A-Z]", "u", token)))
 
 
@@ -74,12 +78,12 @@ def examples(docs: DataFrame) -> tuple[list[str], list[str]]:
     """Bounded samples of credentials and of ordinary tokens, chosen by hash over all texts."""
 
     def run(batches):
-        for batch in batches:
+        for _, texts in (part for batch in batches for part in text_slices(batch)):
             found = set()
-            for text in batch["text"].to_pylist():
-                known = known_spans(text or "")
+            for text in texts:
+                known = known_spans(text)
                 found |= {(True, v) for _, _, _, v in known if len(v) <= LONGEST_EXAMPLE}
-                found |= {(False, t) for _, _, t in other_tokens(text or "", known)
+                found |= {(False, t) for _, _, t in other_tokens(text, known)
                           if len(t) <= LONGEST_EXAMPLE and zlib.crc32(t.encode()) % THINNED == 0}
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.bool_()), pa.array([b for _, b in found], pa.string())],
                                              ["secret", "value"])
@@ -107,14 +111,13 @@ def scan(docs: DataFrame) -> DataFrame:
         if like is None:
             return False
         shape = symbols(token)
-        other = unlike.log_likelihood(shape) if unlike else 0.0
+        other = unlike.log_likelihood(shape) if unlike else -len(shape) * math.log(CLASSES)
         return like.log_likelihood(shape) - other > MARGIN
 
     def run(batches):
-        for batch in batches:
+        for batch, texts in (part for batch in batches for part in text_slices(batch)):
             out = []
-            for text in batch["text"].to_pylist():
-                text = text or ""
+            for text in texts:
                 known = known_spans(text)
                 base = [(a, k, b) for a, k, b, _ in known]
                 more = [(a, 3, b) for a, b, t in other_tokens(text, known) if formatted(t)]

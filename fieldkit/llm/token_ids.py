@@ -10,6 +10,7 @@ or comma after another mark, are encoded whole.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import string
 import sys
@@ -20,11 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Chunks held at most in each of two halves.
-KEPT_CHUNKS = 150_000
+KEPT_CHUNKS = 120_000
 #: Cut off the word before them, where they follow no other mark.
 MARKS = (".", ",")
 #: Characters cut into chunks at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 8_000_000
 
 
 class TextEncoder:
@@ -112,7 +113,7 @@ class TextEncoder:
         at = coded.indices.to_numpy()
         n = sizes[at]
         ends = np.concatenate([[0], np.cumsum(n)])
-        laid = ids[np.repeat(starts[at] - ends[:-1], n) + np.arange(ends[-1])]
+        laid = ids[np.repeat((starts[at] - ends[:-1]).astype("i4"), n) + np.arange(ends[-1], dtype="i4")]
         offsets = split.offsets.to_numpy()
         # The first chunk of a text is the empty one before its own added line break.
         marked = pc.is_in(pc.utf8_slice_codeunits(coded.dictionary, 0, 1), pa.array(MARKS, pa.large_string())).to_numpy(zero_copy_only=False)
@@ -146,6 +147,23 @@ def slices(sizes: list[int], most: int):
         yield start, len(sizes)
 
 
+def text_slices(batch: pa.RecordBatch, most: int = SLICE_CHARS):
+    """Slices of a batch with about ``most`` bytes of text each, and their texts; a null text is empty."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+    for a, b in slices(sizes, most):
+        part = batch.slice(a, b - a)
+        yield part, [t or "" for t in part["text"].to_pylist()]
+    give_back()
+
+
+def give_back() -> None:
+    """Return freed memory to the system: workers live on, idle, beside the next tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def worker_encoder(path: str) -> TextEncoder:
     """The encoder that this worker process keeps from task to task."""
     kept = sys.modules.setdefault("_fieldkit_worker", types.ModuleType("_fieldkit_worker")).__dict__
