@@ -36,12 +36,12 @@ def quantile_bins(df: DataFrame, col: str, name: str, n_bins: int = 5) -> DataFr
     return df.withColumn(name, count_at_most(F.col(col), quantile_edges(df, col, n_bins)))
 
 
-def kmeans_centres(df: DataFrame, col: str, n_bins: int = 5, max_rounds: int = 300) -> list[float]:
+def kmeans_centres(df: DataFrame, col: str, n_bins: int = 5) -> list[float]:
     """Lloyd's rounds in one dimension from the midpoints of equal-width bins.
 
     Rows are first reduced to (value, count) and cached, so each round is an
-    aggregate over distinct values; rounds stop when no centre moves (then no
-    assignment can change).
+    aggregate over distinct values. Clusters are ranges of values, so when two
+    rounds give every cluster as many rows, no assignment has changed.
     """
     values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n")).persist()
     r = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
@@ -49,7 +49,8 @@ def kmeans_centres(df: DataFrame, col: str, n_bins: int = 5, max_rounds: int = 3
     width = (hi - lo) / n_bins
     centres = [lo + width * (i + 0.5) for i in range(n_bins)]
     x = F.col(col).cast("double")
-    for _ in range(max_rounds):
+    sizes = None
+    while True:
         dist = [F.abs(x - F.lit(c)) for c in centres]
         assign = F.lit(n_bins - 1)
         # Nearest centre, ties to the lower index: test from the last index down.
@@ -63,9 +64,10 @@ def kmeans_centres(df: DataFrame, col: str, n_bins: int = 5, max_rounds: int = 3
         moved = list(centres)
         for row in sums:
             moved[int(row["_a"])] = float(row["s"]) / float(row["n"])
-        if moved == centres:
-            break
         centres = moved
+        before, sizes = sizes, {int(row["_a"]): row["n"] for row in sums}
+        if sizes == before:
+            break
     values.unpersist()
     return sorted(centres)
 
@@ -96,9 +98,9 @@ def entropy_tree_thresholds(df: DataFrame, col: str, target: str, max_leaves: in
     Candidate thresholds lie midway between adjacent distinct values. Each
     round scores every candidate of every leaf in one aggregate over the
     (value, rows, positives) table with running totals; a child must hold at
-    least ``min_share`` of all rows.
+    least ``min_share`` of all rows. Rows without a label take no part.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(
+    counts = df.where(F.col(col).isNotNull() & F.col(target).isNotNull()).groupBy(col).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col(target).cast("double")).alias("_p"))
     cum = running_totals(counts, [], [F.col(col)], {"_bn": F.col("_n"), "_bp": F.col("_p")})
     # The next distinct value: a window over the per-value table, one row per distinct value.
@@ -159,7 +161,3 @@ def entropy_tree_thresholds(df: DataFrame, col: str, target: str, max_leaves: in
         thresholds.append(t)
     table.unpersist()
     return sorted(thresholds)
-
-
-def bin_by_edges(value: Column, edges: list[float]) -> Column:
-    return count_at_most(value, edges)

@@ -81,17 +81,21 @@ def polynomial_basis(k: int) -> np.ndarray:
     """K x (K-1) orthonormal polynomial contrasts over the points 1..K.
 
     Columns are degree 1..K-1, each with zero sum and unit length, mutually
-    orthogonal, leading coefficient positive (Gram-Schmidt by QR of the
-    Vandermonde matrix of the centred points).
+    orthogonal, leading coefficient positive. Each degree follows from the one
+    before by multiplying with the centred points and taking out all lower
+    degrees, twice, which stays accurate for hundreds of levels.
     """
     if k < 2:
         return np.zeros((k, 0))
     x = np.arange(1, k + 1, dtype=float)
     x = x - x.mean()
-    vander = np.vander(x, k, increasing=True)
-    q, r = np.linalg.qr(vander)
-    q = q * np.sign(np.diag(r))
-    return q[:, 1:]
+    basis = np.full((k, 1), 1 / np.sqrt(k))
+    for _ in range(1, k):
+        column = x * basis[:, -1]
+        for _ in range(2):
+            column = column - basis @ (basis.T @ column)
+        basis = np.column_stack([basis, column / np.linalg.norm(column)])
+    return basis[:, 1:]
 
 
 def polynomial_table(spark: SparkSession, k: int) -> DataFrame:
@@ -113,7 +117,8 @@ def hash_buckets(values: list[Column], n: int = 8) -> Column:
 # ---------------------------------------------------------------- target statistics
 
 def level_stats(fit: DataFrame, level: str, target: str) -> DataFrame:
-    return fit.groupBy(level).agg(F.count(F.lit(1)).alias("_n"), F.sum(target).cast("double").alias("_s"))
+    """Rows, label sum and mean label per level; rows without a label count only as rows."""
+    return fit.groupBy(level).agg(F.count(F.lit(1)).alias("_n"), F.sum(target).cast("double").alias("_s"), F.avg(target).alias("_m"))
 
 
 def prior(fit: DataFrame, target: str) -> float:
@@ -133,7 +138,7 @@ def target_smoothed(rows, fit, level, target, name="enc", min_samples_leaf=1, sm
     p = prior(fit, target)
     st = level_stats(fit, level, target)
     w = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("_n") - F.lit(min_samples_leaf)) / F.lit(smoothing)))
-    st = st.withColumn("_enc", w * (F.col("_s") / F.col("_n")) + (F.lit(1.0) - w) * F.lit(p))
+    st = st.withColumn("_enc", F.coalesce(w * F.col("_m") + (F.lit(1.0) - w) * F.lit(p), F.lit(p)))
     return _apply(rows, st.select(level, "_enc"), level, "_enc", p, name).drop("_enc")
 
 
@@ -163,16 +168,18 @@ def james_stein(rows, fit, level, target, name="enc"):
 
 
 def leave_one_out(rows, fit_flag: Column, level, target, name="enc"):
-    """Fit rows: (s - y)/(n - 1), p when n = 1; other rows: s/n; NULL and unseen levels: p."""
+    """Fit rows: (s - y)/(n - 1), p when n = 1; other rows: s/n; NULL and unseen levels: p.
+
+    Only labelled rows are counted, and an unlabelled fit row is encoded like other rows."""
     fit = rows.where(fit_flag)
     p = prior(fit, target)
-    st = level_stats(fit, level, target)
+    st = level_stats(fit.where(F.col(target).isNotNull()), level, target).drop("_m")
     out = join_back(rows.withColumn("_is_fit", fit_flag), st, [level])
     own = F.col(target).cast("double")
     enc = (
         F.when(F.col(level).isNull() | F.col("_n").isNull(), F.lit(p))
-        .when(F.col("_is_fit") & (F.col("_n") <= 1), F.lit(p))
-        .when(F.col("_is_fit"), (F.col("_s") - own) / (F.col("_n") - 1))
+        .when(F.col("_is_fit") & own.isNotNull() & (F.col("_n") <= 1), F.lit(p))
+        .when(F.col("_is_fit") & own.isNotNull(), (F.col("_s") - own) / (F.col("_n") - 1))
         .otherwise(F.col("_s") / F.col("_n"))
     )
     return out.withColumn(name, enc).drop("_n", "_s", "_is_fit")
@@ -204,7 +211,7 @@ def ordered_target(rows, fit_flag: Column, level, target, order: list, a=1.0, na
     st = level_stats(fit, level, target)
     others = join_back(flagged.where(~F.col("_is_fit")), st, [level]).withColumn(
         name, (F.coalesce(F.col("_s"), F.lit(0.0)) + F.lit(a * p)) / (F.coalesce(F.col("_n"), F.lit(0)) + F.lit(a))
-    ).drop("_n", "_s")
+    ).drop("_n", "_s", "_m")
     return fit_enc.unionByName(others).drop("_is_fit")
 
 
@@ -224,14 +231,16 @@ def _oof_blend(n: Column, m: Column, p: Column, k: float = 2.0, f: float = 1.0)
 
 
 def out_of_fold_table(fit: DataFrame, level: str, target: str, fold: str, k: int = 5) -> DataFrame:
-    """Per (level, fold f): n, s outside f, and the prior p_f of all rows outside f.
+    """Per (level, fold f): n and the mean label outside f, and the prior p_f of all rows outside f.
 
     One aggregate by (level, fold); totals minus the own fold, so each fold's
     table costs nothing extra. The grid covers every fold for every level."""
-    lf = fit.groupBy(level, fold).agg(F.count(F.lit(1)).alias("_nf"), F.sum(target).cast("double").alias("_sf"))
-    lt = lf.groupBy(level).agg(F.sum("_nf").alias("_nt"), F.sum("_sf").alias("_st"))
-    ft = fit.groupBy(fold).agg(F.count(F.lit(1)).alias("_fn"), F.sum(target).cast("double").alias("_fs"))
-    tot = fit.agg(F.count(F.lit(1)).alias("n"), F.sum(target).cast("double").alias("s")).first()
+    # _c counts labels, of which there can be fewer than rows.
+    lf = fit.groupBy(level, fold).agg(F.count(F.lit(1)).alias("_nf"), F.count(target).alias("_cf"),
+                                      F.coalesce(F.sum(target), F.lit(0)).cast("double").alias("_sf"))
+    lt = lf.groupBy(level).agg(F.sum("_nf").alias("_nt"), F.sum("_cf").alias("_ct"), F.sum("_sf").alias("_st"))
+    ft = fit.groupBy(fold).agg(F.count(target).alias("_fn"), F.sum(target).cast("double").alias("_fs"))
+    tot = fit.agg(F.count(target).alias("n"), F.sum(target).cast("double").alias("s")).first()
     spark = fit.sparkSession
     folds = spark.range(k).select(F.col("id").cast("int").alias(fold))
     fold_prior = folds.join(ft, fold, "left").select(
@@ -245,14 +254,14 @@ def out_of_fold_table(fit: DataFrame, level: str, target: str, fold: str, k: int
     return grid.select(
         level, fold, "_pf",
         (F.col("_nt") - F.coalesce("_nf", F.lit(0))).alias("_n_out"),
-        (F.col("_st") - F.coalesce("_sf", F.lit(0.0))).alias("_s_out"),
+        F.try_divide(F.col("_st") - F.coalesce("_sf", F.lit(0.0)), F.col("_ct") - F.coalesce("_cf", F.lit(0))).alias("_m_out"),
     )
 
 
 def target_out_of_fold(rows_with_fold: DataFrame, level: str, target: str, fold: str = "fold", name="enc", k: int = 5):
     """b*p_f + (1-b)*m with n, m and p_f all from the other folds; b = 1/(1+exp(n-2))."""
     table = out_of_fold_table(rows_with_fold, level, target, fold, k)
-    table = table.withColumn(name, _oof_blend(F.col("_n_out"), F.col("_s_out") / F.col("_n_out"), F.col("_pf")))
+    table = table.withColumn(name, _oof_blend(F.col("_n_out"), F.coalesce("_m_out", "_pf"), F.col("_pf")))
     return join_back(rows_with_fold, table.select(level, fold, name), [level, fold])
 
 
@@ -260,7 +269,7 @@ def target_out_of_fold_apply(fit_with_fold: DataFrame, rows: DataFrame, level: s
                              fold: str = "fold", name="enc", k: int = 5):
     """Mean over the k fold encodings; a level unseen outside fold f gets p_f."""
     table = out_of_fold_table(fit_with_fold, level, target, fold, k)
-    table = table.withColumn("_e", _oof_blend(F.col("_n_out"), F.col("_s_out") / F.col("_n_out"), F.col("_pf")))
+    table = table.withColumn("_e", _oof_blend(F.col("_n_out"), F.coalesce("_m_out", "_pf"), F.col("_pf")))
     per_level = table.groupBy(level).agg(F.avg("_e").alias("_enc"))
     tot = fit_with_fold.agg(F.count(F.lit(1)).alias("n"), F.sum(target).cast("double").alias("s")).first()
     priors = fit_with_fold.groupBy(fold).agg(F.count(F.lit(1)).alias("fn"), F.sum(target).cast("double").alias("fs")).collect()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pandas as pd
@@ -126,27 +127,35 @@ def split_words(c: Column) -> Column:
 
 # ---------------------------------------------------------------- word pieces
 
-def greedy_pieces(word: str, vocab: dict[str, int], unk: str = "[UNK]", max_chars: int = MAX_WORD_CHARS) -> list[str]:
-    """Greedy longest-match segmentation; '##' marks pieces after the first."""
-    if len(word) > max_chars:
-        return [unk]
-    pieces, start = [], 0
-    while start < len(word):
-        end = len(word)
-        found = None
-        while start < end:
-            piece = word[start:end]
-            if start > 0:
-                piece = "##" + piece
-            if piece in vocab:
-                found = piece
-                break
-            end -= 1
-        if found is None:
-            return [unk]
-        pieces.append(found)
-        start = end
-    return pieces
+class PieceTree:
+    """The vocabulary as two character trees: pieces that start a word, and '##' pieces that go on."""
+
+    def __init__(self, tokens: Iterable[str]):
+        self.first: dict = {}
+        self.later: dict = {}
+        for token in tokens:
+            node, letters = (self.later, token[2:]) if token.startswith("##") and token != "##" else (self.first, token)
+            for letter in letters:
+                node = node.setdefault(letter, {})
+            node[""] = token
+
+    def pieces(self, word: str, unk: str = "[UNK]", max_chars: int = MAX_WORD_CHARS) -> list[str]:
+        """The longest piece at every place in turn; ``unk`` alone if there is none somewhere."""
+        found: list[str] = []
+        rest, tree = word if len(word) <= max_chars else None, self.first
+        while rest:
+            node, longest = tree, None
+            for letter in rest:
+                node = node.get(letter)
+                if node is None:
+                    break
+                longest = node.get("", longest)
+            if longest is None:
+                return [unk]
+            found.append(longest)
+            rest = rest[len(longest) - 2 * (tree is self.later):]
+            tree = self.later
+        return found if rest is not None else [unk]
 
 
 def wordpiece_table(words: DataFrame, vocab: DataFrame, word_col: str = "word") -> DataFrame:
@@ -164,11 +173,8 @@ def wordpiece_table(words: DataFrame, vocab: DataFrame, word_col: str = "word")
     @pandas_udf("array<struct<piece:string, piece_id:int>>")
     def segment(batch: pd.Series) -> pd.Series:
         table = shared.value
-        out = []
-        for w in batch:
-            pieces = greedy_pieces(w, table)
-            out.append([{"piece": p, "piece_id": table.get(p, unk_id)} for p in pieces])
-        return pd.Series(out)
+        tree = PieceTree(table)
+        return batch.map(lambda w: [{"piece": p, "piece_id": table.get(p, unk_id)} for p in tree.pieces(w)])
 
     distinct = words.select(F.col(word_col).alias("word")).distinct()
     return distinct.select("word", segment(F.col("word")).alias("pieces"))

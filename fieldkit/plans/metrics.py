@@ -35,9 +35,9 @@ def label_sets_f1(pairs: DataFrame) -> DataFrame:
     return per_label.agg(
         F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"), F.avg(f1).alias("macro_f1"),
     ).select(
-        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("micro_precision"),
-        (F.col("tp") / (F.col("tp") + F.col("fn"))).alias("micro_recall"),
-        (2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).alias("micro_f1"),
+        F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")), F.lit(0.0)).alias("micro_precision"),
+        F.coalesce(F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")), F.lit(0.0)).alias("micro_recall"),
+        F.coalesce(F.try_divide(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")), F.lit(0.0)).alias("micro_f1"),
         "macro_f1")
 
 

@@ -123,12 +123,9 @@ def bin_tree_entropy(spark, base):
 
 
 def bin_tree_class(spark, base, n_bins: int = 5):
-    """Bins of bid price from an entropy tree fitted on a seeded 80% of training
+    """Bins of bid price from an entropy tree fitted on the labelled training
     rows; every current row gets its leaf and the leaf's majority class."""
-    from fieldkit.functions.hashing import uniform
-
-    train = _train(spark, base).select("imp_id", "bid_price", "label")
-    fit = train.where(uniform(SEED, "imp_id") < 0.8)
+    fit = _train(spark, base).select("imp_id", "bid_price", "label").where(F.col("label").isNotNull())
     thresholds = binning.entropy_tree_thresholds(fit, "bid_price", "label", n_bins, 0.0)
     leaf = count_at_most(F.col("bid_price"), thresholds)
     counts = fit.withColumn("leaf", leaf).groupBy("leaf", "label").agg(F.count(F.lit(1)).alias("_n"))
@@ -306,10 +303,8 @@ def pca_explained_variance(spark, base):
 
 def reduce_discriminant(spark, base):
     """Fisher discriminant direction of (age, income, bid) for the click label,
-    fitted on a seeded 80% of labelled training rows; every complete row is projected."""
-    from fieldkit.functions.hashing import uniform
-
+    fitted on the labelled training rows; every complete row is projected."""
     rows = _pca_rows(spark, base).join(_train(spark, base).select("imp_id", "label"), "imp_id")
-    fit = rows.where(uniform(SEED, "imp_id") < 0.8)
+    fit = rows.where(F.col("label").isNotNull())
     model = reduce_ops.fit_discriminant(fit, PCA_COLUMNS, "label")
     return reduce_ops.project(rows, model, model.n_components, "ld_").select("imp_id", "label", *[f"ld_{i + 1}" for i in range(model.n_components)])

@@ -23,10 +23,9 @@ from fieldkit.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 PARAGRAPH = ["article_id", "paragraph_idx"]
-# Characters that separate words of a context when answers are aligned:
-# space, tab, carriage return, newline and the narrow no-break space.
-CONTEXT_SPACE = r"[ \t\r\n\x{202F}]"
-CONTEXT_WORD = r"[^ \t\r\n\x{202F}]+"
+# Words of a context and of an answer stand between any Unicode white space.
+CONTEXT_SPACE = r"(?U)\s"
+CONTEXT_WORD = r"(?U)\S+"
 # The ASCII punctuation characters removed before answers are compared.
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 

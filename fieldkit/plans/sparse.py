@@ -90,6 +90,6 @@ def interact_pairwise(spark, base):
     pooled = embed_lookup_pool(spark, base)
     grouped = pooled.groupBy("line_no").agg(F.array_sort(F.collect_list(F.struct("field", "pooled"))).alias("_f"))
     pairs = grouped.select("line_no", F.posexplode("_f").alias("i", "a"), "_f").select(
-        "line_no", "a", F.explode(F.slice("_f", F.col("i") + 2, 1 << 20)).alias("b"))
+        "line_no", "a", F.explode(F.slice("_f", F.col("i") + 2, F.size("_f"))).alias("b"))
     dot = F.aggregate(F.zip_with("a.pooled", "b.pooled", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
     return pairs.select("line_no", F.col("a.field").alias("field_i"), F.col("b.field").alias("field_j"), dot.alias("product"))

@@ -29,7 +29,7 @@ def spans_of(words: Column, tags: Column) -> Column:
         tag, word, pos = t["tag"], t["word"], t["pos"]
         last = F.element_at(acc, -1)
         has_last = F.size(acc) > 0
-        kind = F.when(tag == "O", F.lit("o")).otherwise(F.substring(tag, 3, 1 << 20))
+        kind = F.when(tag == "O", F.lit("o")).otherwise(F.regexp_replace(tag, "^..", ""))
         extend = has_last & (
             ((tag == "O") & (last["type"] == "o"))
             | (tag.startswith("I-") & (last["type"] == kind))
@@ -58,8 +58,9 @@ def _spans(grouped: DataFrame, tag_field: str) -> DataFrame:
         tag, word, pos = t[tag_field], t["word"], t["pos"]
         last = F.element_at(acc, -1)
         has_last = F.size(acc) > 0
-        kind = F.when(tag == "O", F.lit("o")).otherwise(F.substring(tag, 3, 1 << 20))
-        extend = has_last & (((tag == "O") & (last["type"] == "o")) | (tag.startswith("I-") & (last["type"] == kind)))
+        kind = F.when(tag == "O", F.lit("o")).otherwise(F.regexp_replace(tag, "^..", ""))
+        # A dropped tag in between ends a span.
+        extend = has_last & (last["end"] == pos) & (((tag == "O") & (last["type"] == "o")) | (tag.startswith("I-") & (last["type"] == kind)))
         extended = F.concat(F.slice(acc, 1, F.size(acc) - 1), F.array(F.struct(
             last["start"].alias("start"), (pos + 1).alias("end"), last["type"].alias("type"),
             F.concat(last["words"], F.array(word)).alias("words"))))

@@ -40,7 +40,7 @@ def parse_field_sparse(lines: DataFrame, line: str = "line", key: str = "line_no
     staged = staged.select(key, F.col("_t").alias("line"), F.split(strip_ws(body), " +").alias("_tok"), imp.alias("impression"))
     label_tok = F.element_at("_tok", 1)
     label_ok = label_tok.rlike(rf"^{_NUM}$")
-    triples = F.slice("_tok", 2, 1 << 30)
+    triples = F.slice("_tok", 2, F.size("_tok"))
     all_ok = F.forall(triples, lambda t: t.rlike(_TRIPLE))
     parsed_triples = F.transform(triples, lambda t: F.struct(
         # try_cast: the optimizer may evaluate this before the malformed rows are filtered out.

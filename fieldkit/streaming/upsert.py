@@ -33,7 +33,10 @@ def _manifest(spark: SparkSession, target: str, before: int | None = None) -> di
     """Latest committed version of every bucket, from manifests of batches before ``before``."""
     try:
         m = spark.read.parquet(f"{target}/manifest")
-    except AnalysisException:
+    except AnalysisException as missing:
+        # Only a table that was never written is empty; one that can't be read is an error.
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     if before is not None:
         m = m.where(F.col("batch") < before)

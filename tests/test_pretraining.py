@@ -1,5 +1,4 @@
 import numpy as np
-import pandas as pd
 
 from fieldkit.operators import tokens
 from fieldkit.plans import corpus, pretraining
@@ -57,36 +56,59 @@ def test_bernoulli_masking(spark, small):
     assert abs(masked / chosen - 0.8) <= 0.01 + 3 * np.sqrt(0.16 / chosen)
 
 
-def test_span_mask_reaches_goal_on_word_starts():
+def test_masked_spans_are_short_and_apart():
     rng = np.random.default_rng(0)
-    ids = list(range(200))
-    is_start = [i % 3 != 2 for i in ids]
-    mask = pretraining.span_mask(ids, is_start, rng, 5, 33)
-    # Spans cover whole words, so the last one may pass the goal by part of a word.
-    assert 33 <= sum(mask) <= 35
-    for i, m in enumerate(mask[:-1]):
-        if m and not mask[i + 1] and not is_start[i + 1]:
-            raise AssertionError("a span ended inside a word")
-
-
-def test_pair_planning_keeps_every_sentence_once_without_random_parts():
-    rng = np.random.default_rng(1)
-    sents = [[i] * (3 + i % 4) for i in range(30)]
-    plans = pretraining.plan_pairs(sents, rng, 40, 0.0, order_task=True)
-    joined = []
-    for p in plans:
-        if p["random_b"]:
-            continue
-        first, second = (p["b"], p["a"]) if p["swapped"] else (p["a"], p["b"])
-        joined.extend(first + second)
-    assert all(not p["random_b"] or len(p["a"]) > 0 for p in plans)
-    assert sorted(set(joined)) == sorted(set(x for s in sents for x in s if x in set(joined)))
-
-
-def test_truncate_pair_fits_budget():
-    rng = np.random.default_rng(2)
-    a, b = pretraining.truncate_pair(list(range(50)), list(range(100, 130)), 40, rng)
-    assert len(a) + len(b) == 40 and abs(len(a) - len(b)) <= 1
+    masked = np.concatenate([pretraining.span_words(n, rng) for n in [0, 1, 5] + [400] * 200])
+    assert abs(masked.mean() - 1 / 6) < 0.01
+    runs = np.diff(np.flatnonzero(np.diff(np.r_[0, masked, 0])))[::2]
+    assert np.bincount(runs, minlength=6)[1] > np.bincount(runs, minlength=6)[2] > np.bincount(runs, minlength=6)[4] > 0
+
+
+def _sentences(spark, documents):
+    """Made-up documents: every sentence repeats an id of its own, hundreds by document."""
+    rows = [(1, d, i, [100 * d + i] * n) for d, sizes in enumerate(documents) for i, n in enumerate(sizes)]
+    return spark.createDataFrame(rows, "file_id long, doc_idx int, sent_idx int, ids array<int>")
+
+
+MARKS = {"[CLS]": -1, "[SEP]": -2}
+
+
+def _parts(row):
+    ids = [int(x) for x in row["input_ids"]]
+    middle = ids.index(-2)
+    return ids[1:middle], ids[middle + 1: -1]
+
+
+def test_order_pairs_stay_within_a_chunk(spark):
+    sents = _sentences(spark, [[7, 9, 5, 8, 6] * 8, [30], [4, 4]])
+    rows = pretraining.sentence_pairs(sents, MARKS, order_task=True, max_seq_len=43, short_prob=0.0).collect()
+    assert {r["doc_idx"] for r in rows} == {0, 2} and {r["flag"] for r in rows} == {True, False}
+    for r in rows:
+        first, second = _parts(r)[::-1] if r["flag"] else _parts(r)
+        assert {x // 100 for x in first + second} == {r["doc_idx"]}
+        assert max(first) < min(second) and max(first) + 1 == min(second)
+
+
+def test_random_parts_come_from_other_documents(spark):
+    sents = _sentences(spark, [[7, 9, 5, 8, 6] * 8, [30], [4, 4], [50, 60, 70]])
+    rows = pretraining.sentence_pairs(sents, MARKS, order_task=False, max_seq_len=43, short_prob=0.0).collect()
+    assert {r["doc_idx"] for r in rows} == {0, 1, 2, 3}
+    for r in rows:
+        a, b = _parts(r)
+        assert len(a) + len(b) <= 40 and {x // 100 for x in a} == {r["doc_idx"]}
+        assert ({x // 100 for x in b} == {r["doc_idx"]}) != r["flag"]
+    alone = pretraining.sentence_pairs(_sentences(spark, [[9] * 30]), MARKS, order_task=False, max_seq_len=43).collect()
+    assert alone and not any(r["flag"] for r in alone)
+
+
+def test_word_pieces_match_a_search_of_all_cuts():
+    vocab = ["un", "una", "##ff", "##aff", "##able", "##a", "a", "##b", "[UNK]"]
+    tree = tokens.PieceTree(vocab)
+    assert tree.pieces("unaffable") == ["una", "##ff", "##able"]
+    assert tree.pieces("aab") == ["a", "##a", "##b"]
+    assert tree.pieces("unx") == tree.pieces("x") == tree.pieces("a" * 201) == ["[UNK]"]
+    assert tree.pieces("a" * 200) == ["a", *["##a"] * 199]
+    assert tree.pieces("") == []
 
 
 def test_pairs_are_well_formed(spark, tiny):
