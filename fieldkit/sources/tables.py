@@ -28,6 +28,9 @@ SCHEMAS = {
     "tagged_tokens": "sent_id bigint, pos int, word string, tag string, pred_tag string",
     "graph_edges": "src bigint, dst bigint",
     "vocab": "token string, id int",
+    "raw_files": "file_id bigint, path string, content string",
+    "story_summaries": "file_id bigint, summary string",
+    "bpe_merges": "rank bigint, left string, right string",
 }
 
 
