@@ -27,6 +27,8 @@ from fieldkit.llm.token_ids import text_slices, worker_encoder
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 1 << 17
+#: Text encoded and packed at a time.
+SLICE_BYTES = 2_000_000
 
 Piece = tuple[int, int, int]  # document, first id, number of ids
 
@@ -132,7 +134,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
                 [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names)
 
         for batch in batches:
-            for part, texts in text_slices(batch):
+            for part, texts in text_slices(batch, SLICE_BYTES):
                 full = []
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
                     kept[number] = (doc_id, memoryview(ids.astype("<u4").tobytes() + end))
