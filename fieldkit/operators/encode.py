@@ -271,8 +271,8 @@ def target_out_of_fold_apply(fit_with_fold: DataFrame, rows: DataFrame, level: s
     table = out_of_fold_table(fit_with_fold, level, target, fold, k)
     table = table.withColumn("_e", _oof_blend(F.col("_n_out"), F.coalesce("_m_out", "_pf"), F.col("_pf")))
     per_level = table.groupBy(level).agg(F.avg("_e").alias("_enc"))
-    tot = fit_with_fold.agg(F.count(F.lit(1)).alias("n"), F.sum(target).cast("double").alias("s")).first()
-    priors = fit_with_fold.groupBy(fold).agg(F.count(F.lit(1)).alias("fn"), F.sum(target).cast("double").alias("fs")).collect()
+    tot = fit_with_fold.agg(F.count(target).alias("n"), F.sum(target).cast("double").alias("s")).first()
+    priors = fit_with_fold.groupBy(fold).agg(F.count(target).alias("fn"), F.sum(target).cast("double").alias("fs")).collect()
     by_fold = {int(r[fold]): (int(r["fn"]), float(r["fs"] or 0)) for r in priors}
     pfs = []
     for f in range(k):

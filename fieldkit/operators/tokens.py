@@ -180,6 +180,37 @@ def wordpiece_table(words: DataFrame, vocab: DataFrame, word_col: str = "word")
     return distinct.select("word", segment(F.col("word")).alias("pieces"))
 
 
+def merged_pairs(word: str, ranks: dict[tuple[str, str], int]) -> list[str]:
+    """Byte-pair segmentation: from single characters, join the neighbours of lowest rank, everywhere
+    they stand, until no ranked pair is left."""
+    parts = list(word)
+    while len(parts) > 1:
+        best = min(zip(parts, parts[1:], strict=False), key=lambda pair: ranks.get(pair, len(ranks)))
+        if best not in ranks:
+            break
+        joined: list[str] = []
+        for part in parts:
+            # A part that was just made is longer than the pair's first half, so it can't be joined again.
+            if joined and (joined[-1], part) == best:
+                joined[-1] += part
+            else:
+                joined.append(part)
+        parts = joined
+    return parts
+
+
+def subword_table(words: DataFrame, merges: DataFrame) -> DataFrame:
+    """(word, subwords) of each distinct word under merges (rank, left, right), a fixed model table."""
+    ranks = {(r["left"], r["right"]): int(r["rank"]) for r in merges.collect()}
+    shared = words.sparkSession.sparkContext.broadcast(ranks)
+
+    @pandas_udf("array<string>")
+    def segment(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda w: merged_pairs(w, shared.value))
+
+    return words.select("word").distinct().select("word", segment("word").alias("subwords"))
+
+
 def special_ids(vocab: DataFrame) -> dict[str, int]:
     rows = vocab.where(F.col("token").isin(SPECIALS)).collect()
     return {r["token"]: int(r["id"]) for r in rows}

@@ -7,11 +7,11 @@ later stages write it under the output root and return it read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.operators import encode, groups
-from fieldkit.operators.ranks import count_at_most, percentiles
+from fieldkit.operators.ranks import count_at_most, percentiles, running_totals
 from fieldkit.operators.split import k_fold, stratified_folds
 from fieldkit.session import write_table
 from fieldkit.sources.impressions import (
@@ -50,7 +50,7 @@ def training_table_build(spark: SparkSession, base: str) -> DataFrame:
         "user_mean_bid": F.avg("bid_price"), "user_std_bid": F.stddev_samp("bid_price"),
     })
     enc = encode.target_out_of_fold(stats, "level", "label", "fold", name="cat_oof")
-    edges = percentiles(train, "bid_price", [0.2, 0.4, 0.6, 0.8])
+    edges = percentiles(folded, "bid_price", [0.2, 0.4, 0.6, 0.8])
     out = enc.select(
         "imp_id", "fold", "label", "user_mean_bid", "user_std_bid", "cat_oof",
         count_at_most(F.col("bid_price"), edges).alias("bid_quintile"),
@@ -58,6 +58,50 @@ def training_table_build(spark: SparkSession, base: str) -> DataFrame:
     return write_table(out, spark, "training_table")
 
 
+def test_table_build(spark: SparkSession, base: str) -> DataFrame:
+    """Current test impressions with the training table's features, all learned from training rows.
+
+    The category encoding averages the five fold encodings, and a user without
+    training rows has no bid statistics."""
+    rows = current_impressions(spark, base).select(
+        "imp_id", "user_id", "bid_price", "label", "split", clean_category(F.col("ad_category")).alias("level"))
+    train = k_fold(rows.where(F.col("split") == "train"), "imp_id", 5, SEED)
+    test = rows.where(F.col("split") == "test").select("imp_id", "user_id", "bid_price", "level")
+    users = train.groupBy("user_id").agg(F.avg("bid_price").alias("user_mean_bid"), F.stddev_samp("bid_price").alias("user_std_bid"))
+    encoded = encode.target_out_of_fold_apply(train, test, "level", "label", name="cat_oof")
+    edges = percentiles(train, "bid_price", [0.2, 0.4, 0.6, 0.8])
+    out = groups.join_back(encoded, users, ["user_id"]).select(
+        "imp_id", "user_mean_bid", "user_std_bid", "cat_oof", count_at_most(F.col("bid_price"), edges).alias("bid_quintile"))
+    return write_table(out, spark, "test_table")
+
+
+def split_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per column, how far the test impressions differ from the training impressions.
+
+    Numbers: the largest gap between the splits' distribution functions. Levels:
+    half the summed difference of their shares, with null as a level."""
+    rows = latest_impressions(read_impressions(spark, base))
+    numbers, levels = ["age", "income", "bid_price"], ["site_id", "device", "ad_category"]
+    long = rows.select("split", F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column"), F.lit(c in numbers).alias("is_number"), F.col(c).cast("double").alias("x") if c in numbers
+                 else F.lit(None).cast("double").alias("x"), F.col(c).cast("string").alias("level")) for c in numbers + levels))).alias("v")).select("split", "v.*")
+
+    def of(name: str, what: Column) -> Column:
+        return F.count(F.when((F.col("split") == name) & what, 1))
+
+    every, known = F.lit(True), F.col("level").isNotNull()
+    sizes = long.groupBy("column").agg(*(of(s, w).alias(f"{s}_{n}") for s in ("train", "test") for n, w in (("all", every), ("known", known))))
+    counts = long.groupBy("column", "is_number", "x", "level").agg(of("train", every).alias("a"), of("test", every).alias("b"))
+    shares = counts.where(~F.col("is_number")).join(sizes, "column").groupBy("column").agg(
+        (F.sum(F.abs(F.try_divide("a", "train_all") - F.try_divide("b", "test_all"))) / 2).alias("distance"))
+    values = counts.where(F.col("is_number") & known).groupBy("column", "x").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    below = running_totals(values, ["column"], [F.col("x")], {"ta": F.col("a"), "tb": F.col("b")})
+    gap = F.abs(F.try_divide(F.col("ta") + F.col("a"), "train_known") - F.try_divide(F.col("tb") + F.col("b"), "test_known"))
+    gaps = below.join(sizes, "column").groupBy("column").agg(F.max(gap).alias("distance"))
+    return sizes.join(shares.union(gaps), "column", "left").select(
+        "column", "distance", *((1 - F.try_divide(f"{s}_known", f"{s}_all")).alias(f"{s}_missing") for s in ("train", "test")))
+
+
 # ---------------------------------------------------------------- group statistics
 
 def _cur(spark, base):

@@ -54,6 +54,13 @@ def corpus_wordpieces(spark, base):
     return pieces_of(corpus_words(spark, base), vocab, SENT)
 
 
+def corpus_subwords(spark, base):
+    """One row per byte-pair subword of every corpus word: position of the word, of the subword, and its text."""
+    words = corpus_words(spark, base)
+    table = tokens.subword_table(words, read_table(spark, base, "bpe_merges"))
+    return words.join(table, "word").select(*SENT, "pos", F.posexplode("subwords").alias("subword_idx", "subword"))
+
+
 def id_sequences(sentences: DataFrame, pieces: DataFrame, keys: list[str], specials: dict[str, int]) -> DataFrame:
     """[CLS] piece ids in (pos, piece_idx) order [SEP] per sentence; sentences
     without pieces still give [CLS] [SEP]."""
