@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.operators.ranks import count_at_most, percentiles, running_totals
@@ -103,8 +103,8 @@ def entropy_tree_thresholds(df: DataFrame, col: str, target: str, max_leaves: in
     counts = df.where(F.col(col).isNotNull() & F.col(target).isNotNull()).groupBy(col).agg(
         F.count(F.lit(1)).alias("_n"), F.sum(F.col(target).cast("double")).alias("_p"))
     cum = running_totals(counts, [], [F.col(col)], {"_bn": F.col("_n"), "_bp": F.col("_p")})
-    # The next distinct value: a window over the per-value table, one row per distinct value.
-    nxt = cum.withColumn("_next", F.lead(col).over(Window.orderBy(col)))
+    # The next distinct value is the least of all above: the greatest negative one before it from the top.
+    nxt = running_totals(cum, [], [F.col(col).desc()], {"_above": -F.col(col)}, how="max").withColumn("_next", -F.col("_above"))
     table = nxt.select(
         F.col(col).cast("double").alias("v"), F.col("_next").cast("double").alias("nv"),
         (F.col("_bn") + F.col("_n")).alias("n_le"), (F.col("_bp") + F.col("_p")).alias("p_le"),

@@ -160,7 +160,8 @@ def percentiles(df: DataFrame, col: str, probs: list[float], n: int | None = Non
         lo = int(math.floor(h))
         needed.add(lo)
         needed.add(min(lo + 1, n - 1))
-    stats = order_statistics(df, col, sorted(needed))
+    # About a million rows a bucket at most, since each is sorted by one task.
+    stats = order_statistics(df, col, sorted(needed), max(512, -(-n // 1_000_000)))
     result = []
     for h in positions:
         lo = int(math.floor(h))
@@ -172,17 +173,19 @@ def percentiles(df: DataFrame, col: str, probs: list[float], n: int | None = Non
 def group_percentile(df: DataFrame, keys: list[str], col: str, p: float, name: str) -> DataFrame:
     """Exact per-group percentile with linear interpolation, one row per group.
 
-    Rows are first counted per (group, value), so the window per group runs
-    over distinct values only and can spill.
+    Rows are first counted per (group, value); running totals over these spread
+    even a group with most of the rows over many tasks.
     """
     vc = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).groupBy(*keys, col).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    w = Window.partitionBy(*keys).orderBy(col)
+    totals = vc.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.sum("_n").alias("_total"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
     vc = (
-        vc.withColumn("_upto", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys)))
-        .withColumn("_before", F.col("_upto") - F.col("_n"))
+        running_totals(vc, keys, [F.col(col)], {"_before": F.col("_n")}).join(totals, same)
+        .withColumn("_upto", F.col("_before") + F.col("_n"))
         .withColumn("_h", (F.col("_total") - 1).cast("double") * F.lit(p))
         .withColumn("_lo", F.floor("_h"))
         .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_total") - 1))

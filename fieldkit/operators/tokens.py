@@ -180,6 +180,24 @@ def wordpiece_table(words: DataFrame, vocab: DataFrame, word_col: str = "word")
     return distinct.select("word", segment(F.col("word")).alias("pieces"))
 
 
+def piece_ids(words: Column, vocab: DataFrame) -> Column:
+    """Word-piece ids of an array of words, in one pass over the rows.
+
+    A batch segments each of its different words once, so rows need not be
+    taken apart and put together again. The vocabulary is a fixed model table."""
+    mapping = {r["token"]: int(r["id"]) for r in vocab.select("token", "id").collect()}
+    shared = vocab.sparkSession.sparkContext.broadcast(mapping)
+
+    @pandas_udf("array<int>")
+    def segment(batch: pd.Series) -> pd.Series:
+        tree, known = PieceTree(shared.value), {}
+        for word in {w for words_ in batch if words_ is not None for w in words_}:
+            known[word] = [shared.value[p] for p in tree.pieces(word)]
+        return batch.map(lambda words_: [i for w in words_ for i in known[w]] if words_ is not None else [])
+
+    return segment(words)
+
+
 def merged_pairs(word: str, ranks: dict[tuple[str, str], int]) -> list[str]:
     """Byte-pair segmentation: from single characters, join the neighbours of lowest rank, everywhere
     they stand, until no ranked pair is left."""

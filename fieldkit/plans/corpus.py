@@ -61,26 +61,20 @@ def corpus_subwords(spark, base):
     return words.join(table, "word").select(*SENT, "pos", F.posexplode("subwords").alias("subword_idx", "subword"))
 
 
-def id_sequences(sentences: DataFrame, pieces: DataFrame, keys: list[str], specials: dict[str, int]) -> DataFrame:
-    """[CLS] piece ids in (pos, piece_idx) order [SEP] per sentence; sentences
-    without pieces still give [CLS] [SEP]."""
-    grouped = pieces.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "piece_idx", "piece_id", "piece"))).alias("_p"))
-    joined = sentences.select(*keys).join(grouped, keys, "left")
-    body = F.coalesce(F.transform("_p", lambda p: p["piece_id"]), F.array().cast("array<int>"))
-    n_unk = F.coalesce(F.size(F.filter("_p", lambda p: p["piece"] == "[UNK]")), F.lit(0))
-    return joined.select(
-        *keys,
-        F.concat(F.array(F.lit(specials["[CLS]"])), body, F.array(F.lit(specials["[SEP]"]))).alias("ids"),
-        n_unk.cast("int").alias("n_unknown"),
-    )
+def sentence_ids(spark, base):
+    """Word-piece ids of every normalised sentence, and the vocabulary."""
+    vocab = read_table(spark, base, "vocab")
+    ids = tokens.piece_ids(tokens.split_words(F.coalesce("text", F.lit(""))), vocab)
+    return corpus_normalize(spark, base).select(*SENT, ids.alias("ids")), vocab
 
 
 def _sequences(spark, base):
-    vocab = read_table(spark, base, "vocab")
-    sentences = corpus_normalize(spark, base)
-    pieces = pieces_of(words_of(sentences, SENT), vocab, SENT)
-    return id_sequences(sentences, pieces, SENT, tokens.special_ids(vocab)), vocab
+    """[CLS] ids [SEP] of every sentence with its count of unknown words; one without words has the marks alone."""
+    sents, vocab = sentence_ids(spark, base)
+    marks = tokens.special_ids(vocab)
+    return sents.select(
+        *SENT, F.concat(F.array(F.lit(marks["[CLS]"])), "ids", F.array(F.lit(marks["[SEP]"]))).alias("ids"),
+        F.size(F.filter("ids", lambda i: i == marks["[UNK]"])).alias("n_unknown")), vocab
 
 
 def corpus_to_ids(spark, base):
@@ -163,36 +157,40 @@ def filter_sequences(spark, base, min_len: int = 11, max_unknown_share: float =
     return chunks.where((F.size("ids") > min_len) & (unk < F.lit(max_unknown_share) * F.size("ids")))
 
 
-def _piece_stream(spark, base):
-    vocab = read_table(spark, base, "vocab")
-    pieces = pieces_of(words_of(corpus_normalize(spark, base), SENT), vocab, SENT)
-    return pieces, vocab
+def _filled_sentences(spark, base):
+    sents, vocab = sentence_ids(spark, base)
+    return sents.where(F.size("ids") > 0), vocab
 
 
 def pack_blocks(spark, base, block_size: int = 512):
-    """Per file, piece ids in order cut into blocks of block_size - 2, remainder dropped, wrapped."""
-    pieces, vocab = _piece_stream(spark, base)
+    """Per file, piece ids in order cut into blocks of block_size - 2, remainder dropped, wrapped.
+
+    Positions come from running totals of sentence lengths, and a sentence is
+    sliced where it crosses the edge of a block."""
+    sents, vocab = _filled_sentences(spark, base)
     sp = tokens.special_ids(vocab)
     inner = block_size - 2
-    positioned = running_totals(pieces, ["file_id"], [F.col("doc_idx"), F.col("sent_idx"), F.col("pos"), F.col("piece_idx")],
-                                {"_p": F.lit(1)})
-    totals = pieces.groupBy("file_id").agg(F.count(F.lit(1)).alias("_t"))
-    staged = positioned.join(totals, "file_id").withColumn("block", F.floor(F.col("_p") / inner).cast("int"))
-    staged = staged.where(F.col("block") < F.floor(F.col("_t") / inner))
-    grouped = staged.groupBy("file_id", "block").agg(F.array_sort(F.collect_list(F.struct("_p", "piece_id"))).alias("_b"))
-    return grouped.select("file_id", "block", F.concat(
-        F.array(F.lit(sp["[CLS]"])), F.transform("_b", lambda b: b["piece_id"]), F.array(F.lit(sp["[SEP]"]))).alias("ids"))
+    placed = running_totals(sents, ["file_id"], [F.col("doc_idx"), F.col("sent_idx")], {"at": F.size("ids")})
+    last = F.floor((F.col("at") + F.size("ids") - 1) / inner)
+    cut = placed.select("file_id", "at", "ids", F.explode(F.sequence(F.floor(F.col("at") / inner), last)).alias("block"))
+    start = F.greatest(F.col("block") * inner - F.col("at"), F.lit(0)).cast("int")
+    end = F.least((F.col("block") + 1) * inner - F.col("at"), F.size("ids")).cast("int")
+    parts = cut.select("file_id", F.col("block").cast("int").alias("block"), "at", F.slice("ids", start + 1, end - start).alias("part"))
+    blocks = parts.groupBy("file_id", "block").agg(F.flatten(F.transform(
+        F.array_sort(F.collect_list(F.struct("at", "part"))), lambda p: p["part"])).alias("ids")).where(F.size("ids") == inner)
+    return blocks.select("file_id", "block", F.concat(F.array(F.lit(sp["[CLS]"])), "ids", F.array(F.lit(sp["[SEP]"]))).alias("ids"))
 
 
 def pack_lanes(spark, base, bsz: int = 16, bptt: int = 128):
     """All piece ids in corpus order laid into ``bsz`` equal lanes; windows of
     ``bptt`` positions with targets shifted by one."""
-    pieces, _ = _piece_stream(spark, base)
-    positioned = row_index(pieces, [F.col(c) for c in SENT + ["pos", "piece_idx"]], "_p")
-    total = positioned.count()
+    sents, _ = _filled_sentences(spark, base)
+    placed = running_totals(sents, [], [F.col(c) for c in SENT], {"at": F.size("ids")})
+    total = placed.agg(F.sum(F.size("ids"))).first()[0] or 0
     n = total // bsz
     if n < 2:
         return spark.createDataFrame([], "lane int, window int, inputs array<int>, targets array<int>")
+    positioned = placed.select("at", F.posexplode("ids").alias("i", "piece_id")).select((F.col("at") + F.col("i")).alias("_p"), "piece_id")
     kept = positioned.where(F.col("_p") < bsz * n).select(
         (F.floor(F.col("_p") / n)).cast("int").alias("lane"), (F.col("_p") % n).cast("long").alias("l"), "piece_id")
     as_input = kept.where(F.col("l") < n - 1).select("lane", F.floor(F.col("l") / bptt).cast("int").alias("window"),
@@ -208,10 +206,8 @@ def pack_lanes(spark, base, bsz: int = 16, bptt: int = 128):
 def pack_sentences(spark, base, max_len: int = 128):
     """Greedy packing of each document's sentences up to max_len - 2 pieces; the
     last sequence is kept only if more than half full."""
-    pieces, _ = _piece_stream(spark, base)
     budget = max_len - 2
-    sents = pieces.groupBy(*SENT).agg(F.array_sort(F.collect_list(F.struct("pos", "piece_idx", "piece_id"))).alias("_p"))
-    sents = sents.select(*SENT, F.transform("_p", lambda p: p["piece_id"]).alias("ids")).where(F.size("ids") < budget)
+    sents = _filled_sentences(spark, base)[0].where(F.size("ids") < budget)
     docs = sents.groupBy("file_id", "doc_idx").agg(F.array_sort(F.collect_list(F.struct("sent_idx", "ids"))).alias("_s"))
     init = F.struct(F.array().cast("array<struct<ids:array<int>,n:int>>").alias("done"),
                     F.array().cast("array<int>").alias("cur"), F.lit(0).alias("n"))
