@@ -114,10 +114,3 @@ def kolmogorov_sf(lam: float) -> float:
         if abs(term) < 1e-18:
             break
     return max(0.0, min(1.0, total))
-
-
-def norm_ppf_scalar(p: float) -> float:
-    """Scalar standard normal quantile (the same AS 241 algorithm)."""
-    from statistics import NormalDist
-
-    return NormalDist().inv_cdf(p)

@@ -101,11 +101,12 @@ def _llf_search(values: DataFrame, col: str, transform, jacobian_sum: float, n:
                 lo: float = -5.0, hi: float = 5.0, points: int = 41, rounds: int = 7) -> float:
     """Maximise (lam - 1)*J - (n/2) ln var_pop(t_lam(x)) by grid refinement.
 
-    Each round is one aggregate job scoring ``points`` exponents at once; the
-    grid then narrows around the best one.
+    Each round is one aggregate job scoring ``points`` exponents at once. The
+    grid first moves outward until the best one lies inside it, then narrows
+    around that.
     """
-    best = None
-    for _ in range(rounds):
+    best, left = None, rounds
+    while left:
         grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
         row = values.agg(*[F.var_pop(transform(F.col(col), lam)).alias(f"v{i}") for i, lam in enumerate(grid)]).first()
         scored = []
@@ -117,7 +118,10 @@ def _llf_search(values: DataFrame, col: str, transform, jacobian_sum: float, n:
         if not scored:
             break
         score, best = max(scored)
-        step = (hi - lo) / (points - 1)
+        if left == rounds and best in (scored[0][1], scored[-1][1]) and best in (grid[0], grid[-1]):
+            lo, hi = best - (hi - lo) / 2, best + (hi - lo) / 2
+            continue
+        step, left = (hi - lo) / (points - 1), left - 1
         lo, hi = best - step, best + step
     return 0.0 if best is None else best
 

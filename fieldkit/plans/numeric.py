@@ -3,7 +3,6 @@ values, outliers, splits and projections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.operators import binning, quality, reduce as reduce_ops, scale, split

@@ -95,7 +95,3 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 
 def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col("label").isNotNull())
-
-
-def train_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("split") == "train")
