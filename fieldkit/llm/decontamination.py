@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.line_dedup import small_side
-from fieldkit.llm.token_ids import slices, text_slices
+from fieldkit.llm.token_ids import few_rows_a_batch, give_back, slices, text_slices
 from fieldkit.llm.words import words_of
 from fieldkit.session import write_table
 
@@ -76,7 +76,7 @@ def numbered(docs: DataFrame, bench: Benchmark) -> DataFrame:
                     pa.array([codes[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
                 ], ["doc_id", "words"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()).mapInArrow(run, "doc_id long, words binary")
+    return few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()).mapInArrow(run, "doc_id long, words binary")
 
 
 def _codes(batch) -> list[np.ndarray]:
@@ -218,6 +218,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         out.append((doc_ids[a + text], ids[item], cosine, shared))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["doc_id", "item_id", "cosine", "shared"])
+            give_back()
 
     return rows.mapInArrow(run, schema).groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("shared").alias("shared"))
 

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.ordering import in_order, with_range
-from fieldkit.llm.token_ids import slices
 
 WHOLE, PIECES, GRAM = 8, 256, 12
 SLICE_CHARS = 1_000_000

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fieldkit.llm.components import components
 from fieldkit.llm.dart_minhash import signatures
 from fieldkit.llm.line_dedup import small_side
-from fieldkit.llm.token_ids import text_slices
+from fieldkit.llm.token_ids import few_rows_a_batch, give_back, text_slices
 from fieldkit.llm.words import mixed, shingles
 from fieldkit.session import write_table
 
@@ -63,7 +63,7 @@ def signed(docs: DataFrame) -> DataFrame:
                     pa.array([x.tobytes() for x in small], pa.binary()),
                 ], ["doc_id", "digest", "keys", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()).mapInArrow(
+    return few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()).mapInArrow(
         run, "doc_id long, digest binary, keys array<long>, signature binary")
 
 
@@ -116,6 +116,7 @@ def links(groups: DataFrame, least: float) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
                 found.clear()
+            give_back()
         close(last=True)
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldkit.llm.token_ids import text_slices, worker_encoder
+from fieldkit.llm.token_ids import TextEncoder, few_rows_a_batch, text_slices
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 1 << 17
@@ -113,7 +113,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
               "sequence_id long, offset long, context int, step long")
 
     def run(batches):
-        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
         shelves, kept, number = Shelves(contexts), {}, 0
         sequence = step = TaskContext.get().partitionId() << 40
 
@@ -151,4 +151,4 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
 
     names = [part.split()[0] for part in schema.split(", ")]
     types = [pa.int32() if part.endswith(" int") else pa.int64() for part in schema.split(", ")]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

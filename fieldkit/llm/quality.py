@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.line_dedup import small_side
-from fieldkit.llm.token_ids import text_slices
+from fieldkit.llm.token_ids import few_rows_a_batch, text_slices
 from fieldkit.session import write_table
 
 ORDER = 5
@@ -245,7 +245,7 @@ def judged(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Da
     not kept. A language without held-out trusted documents has no limit and loses
     nothing else. Repeated rows are judged each; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"), "text").where(F.col("doc_id").isNotNull())
+    docs = few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"), "text").where(F.col("doc_id").isNotNull())
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select(F.col("doc_id").cast("long")).distinct()
     good = small_side(write_table(good, docs.sparkSession, "trusted"))
     held = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.llm.line_dedup import small_side
 from fieldkit.llm.suffix_sort import as_words, sorted_groups
-from fieldkit.llm.token_ids import slices, text_slices
+from fieldkit.llm.token_ids import few_rows_a_batch, slices, text_slices
 from fieldkit.llm.words import mixed
 from fieldkit.session import write_table
 
@@ -296,7 +296,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     one row stands for them. Other columns are ignored.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text")
     copies = write_table(whole_copies(docs), docs.sparkSession, "whole_copies")
     known = small_side(copies.select(F.col("doc_id").alias("_copy"), F.col("n_bytes").alias("_bytes")))
     # A repeated id can belong to a copy and to another text; only the copy is settled.

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.llm.automata import Automaton
-from fieldkit.llm.token_ids import text_slices
+from fieldkit.llm.token_ids import few_rows_a_batch, text_slices
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -102,7 +102,7 @@ def scan(docs: DataFrame) -> DataFrame:
     points, end exclusive, by start), n_format counts the additions. Null and empty
     texts have none; repeated rows and null ids are kept; other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = few_rows_a_batch(docs).select("doc_id", "text")
     secret, plain = examples(docs)
     like = Automaton([symbols(v) for v in secret]) if secret else None
     unlike = Automaton([symbols(v) for v in plain]) if plain else None

@@ -19,7 +19,11 @@ import types
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+BATCH_CONF, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 2000
+#: The C library's numbers for two settings of its allocator, and their value in bytes.
+MMAP_THRESHOLD, TRIM_THRESHOLD, LARGE_BLOCK = -3, -1, 4_000_000
 #: Chunks held at most in each of two halves.
 KEPT_CHUNKS = 120_000
 #: Cut off the word before them, where they follow no other mark.
@@ -40,9 +44,7 @@ class TextEncoder:
         # A chunk of letters alone is one unit for the vocabulary's own split rule,
         # so cutting at spaces is enough and spares the pattern search. The vocabulary
         # writes bytes as characters: printable ones as they are, the rest from 256 on.
-        self.letters = Tokenizer.from_file(path)
-        self.letters.encode_special_tokens = True
-        self.letters.pre_tokenizer = pre_tokenizers.Split("Ġ", "merged_with_next")
+        self.usual, self.letters = self.whole.pre_tokenizer, pre_tokenizers.Split("Ġ", "merged_with_next")
         hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
         self.byte_names = {b: 256 + i for i, b in enumerate(hidden)}
         size = self.whole.get_vocab_size()
@@ -52,18 +54,22 @@ class TextEncoder:
         self.kept = kept
         self.chunks: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        give_back()  # what reading the file took
 
     def direct(self, text: str) -> np.ndarray:
         return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _apart(self, tokenizer, chunks: list[str], before: str, opens: np.ndarray) -> list[bytes]:
+    def _apart(self, chunks: list[str], before: str, opens: np.ndarray, letters: bool = False) -> list[bytes]:
         """Ids of each chunk after the character ``before``, from one call; ``opens`` marks the ids that start with it."""
         if not chunks:
             return []
         text = before + before.join(chunks)
-        if tokenizer is self.letters:
+        if letters:
             text = text.encode().decode("latin-1").translate(self.byte_names)
-        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            self.whole.pre_tokenizer = self.letters
+        ids = self.direct(text)
+        if letters:
+            self.whole.pre_tokenizer = self.usual
         edges = [*(np.flatnonzero(opens[ids]) * 4).tolist(), 4 * len(ids)]
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]
@@ -85,12 +91,12 @@ class TextEncoder:
             else:
                 other.append(w)
         new = list(set(cores.values()).difference(self.chunks))
-        self.chunks.update(zip(new, self._apart(self.letters, new, " ", self.spaced), strict=True))
-        self.chunks.update(zip(other, self._apart(self.whole, other, " ", self.spaced), strict=True))
-        self.chunks.update(zip(heads, self._apart(self.whole, [w[1:] for w in heads], "\n", self.breaks), strict=True))
-        self.chunks.update(zip(marked, (x[4:] for x in self._apart(self.whole, marked, "\n", self.breaks)), strict=True))
+        self.chunks.update(zip(new, self._apart(new, " ", self.spaced, letters=True), strict=True))
+        self.chunks.update(zip(other, self._apart(other, " ", self.spaced), strict=True))
+        self.chunks.update(zip(heads, self._apart([w[1:] for w in heads], "\n", self.breaks), strict=True))
+        self.chunks.update(zip(marked, (x[4:] for x in self._apart(marked, "\n", self.breaks)), strict=True))
         tails = sorted(ends - {""})
-        ids = dict(zip(tails, (x[4:] for x in self._apart(self.whole, tails, "\n", self.breaks)), strict=True))
+        ids = dict(zip(tails, (x[4:] for x in self._apart(tails, "\n", self.breaks)), strict=True))
         self.chunks.update({w: self.chunks[core] + ids[w[len(core):]] for w, core in cores.items() if w != core})
 
     def _slice(self, texts: list[str]) -> list[np.ndarray]:
@@ -147,6 +153,17 @@ def slices(sizes: list[int], most: int):
         yield start, len(sizes)
 
 
+def few_rows_a_batch(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that sends workers ``BATCH_ROWS`` rows at a time unless it is set otherwise.
+
+    Texts are long, and Spark's usual 10,000 rows of them fill a worker and the
+    executor's buffers."""
+    spark = docs.sparkSession
+    if spark.conf.get(BATCH_CONF, None) in (None, "10000"):
+        spark.conf.set(BATCH_CONF, str(BATCH_ROWS))
+    return docs
+
+
 def text_slices(batch: pa.RecordBatch, most: int = SLICE_CHARS):
     """Slices of a batch with about ``most`` bytes of text each, and their texts; a null text is empty."""
     sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
@@ -157,11 +174,16 @@ def text_slices(batch: pa.RecordBatch, most: int = SLICE_CHARS):
 
 
 def give_back() -> None:
-    """Return freed memory to the system: workers live on, idle, beside the next tasks."""
+    """Return freed memory to the system: workers live on, idle, beside the next tasks.
+
+    From the first call on, the C library also returns every large block as soon as it
+    is freed, instead of keeping it for the next one."""
     pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):
+        library.mallopt(MMAP_THRESHOLD, LARGE_BLOCK)
+        library.mallopt(TRIM_THRESHOLD, LARGE_BLOCK)
+        library.malloc_trim(0)
 
 
 def worker_encoder(path: str) -> TextEncoder:
