@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldkit.llm.ordering import in_order, with_range
-from fieldkit.llm.token_ids import slices, text_slices, worker_encoder
+from fieldkit.llm.token_ids import few_rows_a_batch, text_slices, worker_encoder
 from fieldkit.session import write_table
 
 LONGEST_CODE = 18
@@ -121,7 +121,9 @@ def unpack_bits(payload: bytes, checkpoints: np.ndarray, n: int, table: tuple) -
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id, _range, n ids and the zstd-compressed ids of each text, the end id last."""
+    """doc_id, _range, n ids and the zstd-compressed ids of each text, the end id last.
+
+    The first row of every slice also has the slice's count of each id, in ``counts``."""
 
     def run(batches):
         encoder, squeeze = worker_encoder(tokenizer), zstandard.ZstdCompressor(level=1)
@@ -130,14 +132,16 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for batch in batches:
             for part, texts in text_slices(batch):
                 ids = [np.concatenate([x, end]) for x in encoder.encode(texts)]
+                counts = np.bincount(np.concatenate(ids)).astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], part["_range"], pa.array([len(x) for x in ids], pa.int64()),
                     pa.array([squeeze.compress(x.astype(narrow).tobytes()) for x in ids], pa.binary()),
                     pa.array([np.dtype(narrow).itemsize] * len(ids), pa.int32()),
-                ], ["doc_id", "_range", "n", "ids", "width"])
+                    pa.array([counts, *[None] * (len(ids) - 1)], pa.binary()),
+                ], ["doc_id", "_range", "n", "ids", "width", "counts"])
 
-    rows = with_range(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    return rows.mapInArrow(run, "doc_id long, _range int, n long, ids binary, width int")
+    rows = with_range(few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    return rows.mapInArrow(run, "doc_id long, _range int, n long, ids binary, width int, counts binary")
 
 
 def _plain(ids: bytes, width: int) -> np.ndarray:
@@ -150,16 +154,15 @@ def id_counts(rows: DataFrame) -> np.ndarray:
     def run(batches):
         total = np.zeros(1, "i8")
         for batch in batches:
-            texts = [_plain(*x) for x in zip(batch["ids"].to_pylist(), batch["width"].to_pylist(), strict=True)]
-            for a, b in slices([len(t) for t in texts], BLOCK_IDS):
-                part = np.bincount(np.concatenate(texts[a:b]))
+            for counts in batch["counts"].to_pylist():
+                part = np.frombuffer(counts, "<u4").astype("i8")
                 if len(part) > len(total):
                     part, total = total, part
                 total[: len(part)] += part
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
-    found = rows.select("ids", "width").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.select("counts").where("counts is not null").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, "i8")
     counts[found["id"].to_numpy("i8")] = found["n"].to_numpy("i8")
     return counts
