@@ -7,7 +7,7 @@ order. The folder then holds two Parquet tables:
 * ``codebook``: one row, the code length of every id (0: unused). Canonical codes
   follow from the lengths alone.
 * ``blocks``: one row per block of about 131,000 ids. ``payload`` is the bit
-  stream, ``checkpoints`` the bit offset of every 128th id, ``doc_ids`` and
+  stream, ``checkpoints`` the bit offset of every 64th id, ``doc_ids`` and
   ``lengths`` the documents in it. A block needs no other block to be read.
 
 A reader decodes all checkpoints of a block side by side through one lookup table
@@ -33,7 +33,7 @@ from fieldkit.session import write_table
 
 LONGEST_CODE = 18
 BLOCK_IDS = 1 << 17
-CHECKPOINT_IDS = 128
+CHECKPOINT_IDS = 64
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -108,13 +108,12 @@ def lookup(lengths: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
 
 def unpack_bits(payload: bytes, checkpoints: np.ndarray, n: int, table: tuple) -> np.ndarray:
     longest, ids, sizes = table
-    words = np.frombuffer(payload + bytes(16 + -len(payload) % 8), ">u8").astype("u8")
-    at, top = checkpoints.astype("i8"), len(words) - 2
+    # The 32 bits from every byte on: enough for a code that starts anywhere in the byte.
+    runs = np.ndarray(len(payload) + 1, ">u4", payload + bytes(4), 0, (1,)).astype("u4")
+    at, top, rest = checkpoints.astype("i8"), len(payload), np.uint32(32 - longest)
     out = np.empty((CHECKPOINT_IDS, len(at)), "u4")
     for step in range(min(CHECKPOINT_IDS, n)):
-        w, inside = np.minimum(at >> 6, top), (at & 63).astype("u8")
-        seen = (words[w] << inside) | ((words[w + 1] >> np.uint64(1)) >> (np.uint64(63) - inside))
-        key = (seen >> np.uint64(64 - longest)).astype("i8")
+        key = (runs[np.minimum(at >> 3, top)] << (at & 7).astype("u4")) >> rest
         out[step] = ids[key]
         at = at + sizes[key]
     return out.T.reshape(-1)[:n]
