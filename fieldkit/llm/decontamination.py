@@ -1,8 +1,9 @@
 """Documents that hold passages of a benchmark, word for word or rephrased.
 
-Benchmark passages are weighted by TF-IDF, with document counts from the whole corpus,
-and a randomised singular value decomposition, whose products are summed over tasks,
-gives them a latent space. Every document is read as overlapping windows of words;
+Benchmark passages are weighted by TF-IDF, with document counts from the whole corpus.
+Singular value decompositions give every block of passages a latent space of its own,
+wide enough for nearly all of each passage's weight, so a passage is found as well in a
+large benchmark as in a small one. Every document is read as overlapping windows of words;
 windows whose cosine with a passage is high enough are candidates. A candidate is a
 leak if the longest common subsequence covers most of the passage's words, and the
 words that carry its answer are there too: those of the ``answer`` column if the
@@ -15,6 +16,7 @@ numbers once; all later passes read these.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,16 @@ from fieldkit.llm.words import words_of
 from fieldkit.session import write_table
 
 WINDOW = 64
-RANK = 192
-POWER_STEPS = 2
+#: Passages that share a latent space, and the least part of its squared length that each keeps there.
+BLOCK = 200
+KEPT = 0.95
+#: Bytes of latent spaces that a task holds; the documents are read once for each such part of the benchmark.
+SPACE_BYTES = 64_000_000
 COSINE = 0.25
 #: Least share of a passage's words, in order, and of its answer words.
 SHARED, ANSWERED = 0.7, 0.6
 ANSWER_WORDS = 5
-#: Most passages that every task can hold; a larger benchmark is searched part by part.
+#: Most passages whose words every task can hold; a larger benchmark is searched part by part.
 MOST_ITEMS = 100_000
 SLICE_BYTES = 2_000_000
 #: Words whose vectors are summed at a time; so few stay in a processor's cache.
@@ -106,32 +111,27 @@ def inverse_frequency(rows: DataFrame, size: int) -> np.ndarray:
     return idf
 
 
-def latent_space(spark, bench: Benchmark, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Leading right singular vectors (words, rank) of the passages' TF-IDF matrix, one passage a row."""
-    rank = min(rank, len(bench.words), len(idf))
-    width = min(rank + 8, len(idf))
-    weights = [idf[w] / max(np.sqrt((idf[w] ** 2).sum()), 1e-9) for w in bench.words]
-    rows = spark.createDataFrame([(bytearray(w.astype("<i8").tobytes()), bytearray(x.astype("<f8").tobytes()))
-                                  for w, x in zip(bench.words, weights, strict=True)], "words binary, weights binary")
-    rows = rows.repartition(min(8, -(-len(weights) // 500)))
-
-    def product(basis: np.ndarray) -> np.ndarray:
-        """A'A times ``basis``: one partial sum per task of the passages."""
-        def run(batches):
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for words, value in zip(batch["words"].to_pylist(), batch["weights"].to_pylist(), strict=True):
-                    words, value = np.frombuffer(words, "<i8"), np.frombuffer(value, "<f8")
-                    np.add.at(total, words, value[:, None] * (value @ basis[words]))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        return sum(np.frombuffer(r["part"]).reshape(basis.shape) for r in rows.mapInArrow(run, "part binary").collect())
-
-    basis = np.random.default_rng(0).standard_normal((len(idf), width))
-    for _ in range(POWER_STEPS):
-        basis = np.linalg.qr(product(basis))[0]
-    values, vectors = np.linalg.eigh(basis.T @ product(basis))
-    return (basis @ vectors[:, np.argsort(-values)[:rank]]).astype("f4")
+class LatentSpace:
+    """The leading singular vectors of the TF-IDF matrix of some passages, and these passages in it."""
+
+    def __init__(self, passages: list[np.ndarray], idf: np.ndarray):
+        owner = np.repeat(np.arange(len(passages)), [len(w) for w in passages])
+        words = np.concatenate(passages)
+        size = np.sqrt(np.bincount(owner, idf[words] ** 2, len(passages)))
+        owner, words = owner[idf[words] >= LEAST_IDF], words[idf[words] >= LEAST_IDF]
+        names, at = np.unique(words, return_inverse=True)
+        weights = np.zeros((len(passages), len(names)))
+        np.add.at(weights, (owner, at), idf[words] / np.maximum(size, 1e-9)[owner])
+        values, left = np.linalg.eigh(weights @ weights.T)
+        values, left = np.maximum(values[::-1], 0), left[:, ::-1]
+        kept = np.cumsum(left ** 2 * values, axis=1)
+        rank = 1 + int((kept < KEPT * kept[:, -1:]).any(axis=0).sum())
+        vectors = weights.T @ (left[:, :rank] / np.sqrt(np.maximum(values[:rank], 1e-12)))
+        self.passages = (weights @ vectors).astype("f4")
+        #: Row of ``vectors`` of every word number; row 0 is that of words without weight here.
+        self.rows = np.zeros(len(idf), "i4")
+        self.rows[names] = np.arange(1, len(names) + 1)
+        self.vectors = np.concatenate([np.zeros((1, rank)), vectors * idf[names][:, None]]).astype("f4")
 
 
 def common_words(passage: np.ndarray, words: np.ndarray) -> int:
@@ -148,7 +148,7 @@ def common_words(passage: np.ndarray, words: np.ndarray) -> int:
     return len(passage) - state.bit_count()
 
 
-def window_vectors(words: np.ndarray, edges: np.ndarray, space: np.ndarray, idf: np.ndarray):
+def window_vectors(words: np.ndarray, edges: np.ndarray, space: LatentSpace, idf: np.ndarray):
     """Text, first word and unit-length latent vector of the half-overlapping windows of each text."""
     half = WINDOW // 2
     counts = np.diff(edges)
@@ -157,12 +157,13 @@ def window_vectors(words: np.ndarray, edges: np.ndarray, space: np.ndarray, idf:
     owner = np.repeat(np.arange(len(counts)), counts)
     block = first[owner] + (np.arange(len(words)) - edges[:-1][owner]) // half
     size = np.bincount(block, weights=idf[words] ** 2, minlength=halves.sum())
-    sums = np.zeros((halves.sum(), space.shape[1]), "f4")
-    told = np.flatnonzero((words > 0) & (idf[words] >= LEAST_IDF))
+    sums = np.zeros((halves.sum(), space.vectors.shape[1]), "f4")
+    rows = space.rows[words]
+    told = np.flatnonzero(rows)
     for a in range(0, len(told), GATHERED):
         part = told[a: a + GATHERED]
         heads = np.flatnonzero(np.diff(block[part], prepend=-1))
-        sums[block[part[heads]]] += np.add.reduceat(space[words[part]], heads)
+        sums[block[part[heads]]] += np.add.reduceat(space.vectors[rows[part]], heads)
     # A text's last half joins the one before it; a lone half is a window.
     text = np.repeat(np.arange(len(counts)), halves)
     place = np.arange(len(text)) - first[text]
@@ -189,38 +190,47 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return spark.createDataFrame([], schema)
     rows = write_table(numbered(docs, bench), spark, "benchmark_words")
     idf = inverse_frequency(rows, len(bench.numbers))
-    space = latent_space(spark, bench, idf)
-    told = (space * (idf * (idf >= LEAST_IDF))[:, None]).astype("f4")
-    passages = np.stack([told[w].sum(axis=0) / max(np.sqrt((idf[w] ** 2).sum()), 1e-9) for w in bench.words]).astype("f4")
     keys = [a[a > 0] if len(a) else w[np.argsort(-idf[w], kind="stable")[:ANSWER_WORDS]]
             for a, w in zip(bench.answers, bench.words, strict=True)]
     items, ids = bench.words, bench.ids
 
-    def run(batches):
-        for batch in batches:
-            texts, doc_ids = _codes(batch), batch["doc_id"].to_pylist()
-            for a, b in slices([len(t) for t in texts], 200_000):
-                words = np.concatenate(texts[a:b]).astype("i8")
-                edges = np.concatenate([[0], np.cumsum([len(t) for t in texts[a:b]])])
-                owner, start, vectors = window_vectors(words, edges, told, idf)
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for low in range(0, len(passages), 4096):
-                    cosine = vectors @ passages[low: low + 4096].T
-                    for w, p in zip(*np.nonzero(cosine >= COSINE), strict=True):
-                        key = (int(owner[w]), low + int(p))
-                        best[key] = max(best.get(key, (0.0, 0)), (min(float(cosine[w, p]), 1.0), int(start[w])))
-                out = []
-                for (text, item), (cosine, at) in best.items():
-                    n = len(items[item])
-                    near = texts[a + text][max(at - n, 0): at + WINDOW + n]
-                    shared = common_words(items[item], near) / n
-                    if shared >= SHARED and np.isin(keys[item], near).mean() >= ANSWERED:
-                        out.append((doc_ids[a + text], ids[item], cosine, shared))
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["doc_id", "item_id", "cosine", "shared"])
-            give_back()
-
-    return rows.mapInArrow(run, schema).groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("shared").alias("shared"))
+    def search(low: int, spaces: list[LatentSpace]) -> DataFrame:
+        """Leaks of the passages from number ``low`` on that ``spaces`` hold."""
+        def run(batches):
+            for batch in batches:
+                texts, doc_ids = _codes(batch), batch["doc_id"].to_pylist()
+                for a, b in slices([len(t) for t in texts], 200_000):
+                    words = np.concatenate(texts[a:b]).astype("i8")
+                    edges = np.concatenate([[0], np.cumsum([len(t) for t in texts[a:b]])])
+                    out = []
+                    for number, space in enumerate(spaces):
+                        owner, start, vectors = window_vectors(words, edges, space, idf)
+                        cosine = vectors @ space.passages.T
+                        best: dict[tuple[int, int], tuple[float, int]] = {}
+                        for w, p in zip(*np.nonzero(cosine >= COSINE), strict=True):
+                            key = (int(owner[w]), low + number * BLOCK + int(p))
+                            best[key] = max(best.get(key, (0.0, 0)), (min(float(cosine[w, p]), 1.0), int(start[w])))
+                        for (text, item), (near_by, at) in best.items():
+                            n = len(items[item])
+                            near = texts[a + text][max(at - n, 0): at + WINDOW + n]
+                            shared = common_words(items[item], near) / n
+                            if shared >= SHARED and np.isin(keys[item], near).mean() >= ANSWERED:
+                                out.append((doc_ids[a + text], ids[item], near_by, shared))
+                    if out:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["doc_id", "item_id", "cosine", "shared"])
+                give_back()
+
+        return rows.mapInArrow(run, schema)
+
+    found, spaces, first = [], [], 0
+    for low in range(0, len(items), BLOCK):
+        spaces.append(LatentSpace(items[low: low + BLOCK], idf))
+        if sum(s.vectors.nbytes + s.rows.nbytes for s in spaces) >= SPACE_BYTES:
+            found.append(write_table(search(first, spaces), spark, "benchmark_leaks"))
+            spaces, first = [], low + BLOCK
+    if spaces:
+        found.append(search(first, spaces))
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("shared").alias("shared"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -104,6 +104,24 @@ def test_benchmark_passages_are_found_rephrased_too(spark):
     assert sorted(r["doc_id"] for r in decontamination.without_leaks(docs, bench).collect()) == [1, 5]
 
 
+def test_passages_of_a_large_benchmark_are_found_as_well(spark):
+    rng = np.random.default_rng(4)
+    words = np.array([f"w{i}" for i in range(6000)])
+    passages = [list(rng.choice(words, 38)) for _ in range(2200)]
+    texts, expected = [], set()
+    for i in range(0, 2200, 5):
+        passage = passages[i].copy()
+        if i % 2:
+            passage[9] = passage[27] = "new"
+            passage[15:15] = ["quite", "other"]
+        around = [f"x{n}" for n in rng.integers(0, 4000, 60)]
+        texts.append(" ".join([*around[:30], *passage, *around[30:]]))
+        expected.add((len(texts), i))
+    bench = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(documents(spark, texts), bench).collect()}
+    assert found == expected
+
+
 def test_benchmark_search_of_odd_rows(spark):
     bench = spark.createDataFrame([(1, sentence(5))], "item_id long, text string")
     found = {r["doc_id"] for r in decontamination.leaks(odd_rows(spark), bench).collect()}
