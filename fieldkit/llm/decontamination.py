@@ -7,7 +7,7 @@ large benchmark as in a small one. Every document is read as overlapping windows
 windows whose cosine with a passage is high enough are candidates. A candidate is a
 leak if the longest common subsequence covers most of the passage's words, and the
 words that carry its answer are there too: those of the ``answer`` column if the
-benchmark has one, else the passage's rarest.
+benchmark has one with words in it, else the passage's rarest.
 
 The benchmark is a fixed query set that every task holds. Documents are cut into word
 numbers once; all later passes read these.
@@ -48,15 +48,13 @@ LEAST_IDF = 1.0
 
 
 class Benchmark:
-    """Word numbers (from 1; 0 is any other word) of every passage and answer."""
+    """Word numbers (from 1; 0 is a word of neither) of every passage and answer."""
 
     def __init__(self, ids: list[int], texts: list[str], answers: list[str | None]):
-        at, edges, names = words_of(texts)
+        at, edges, names = words_of([*texts, *(a or "" for a in answers)])
         self.ids, self.numbers = ids, {w: i + 1 for i, w in enumerate(names)}
-        self.words = [at[a:b] + 1 for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        found, cuts, names = words_of([a or "" for a in answers])
-        known = np.array([self.numbers.get(w, 0) for w in names] or [0])
-        self.answers = [known[found[a:b]] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        words = [at[a:b] + 1 for a, b in zip(edges[:-1], edges[1:], strict=True)]
+        self.words, self.answers = words[:len(texts)], words[len(texts):]
 
 
 def read_benchmark(benchmark: DataFrame) -> Benchmark:
@@ -190,7 +188,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return spark.createDataFrame([], schema)
     rows = write_table(numbered(docs, bench), spark, "benchmark_words")
     idf = inverse_frequency(rows, len(bench.numbers))
-    keys = [a[a > 0] if len(a) else w[np.argsort(-idf[w], kind="stable")[:ANSWER_WORDS]]
+    keys = [a if len(a) else w[np.argsort(-idf[w], kind="stable")[:ANSWER_WORDS]]
             for a, w in zip(bench.answers, bench.words, strict=True)]
     items, ids = bench.words, bench.ids
 

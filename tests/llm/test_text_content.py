@@ -122,6 +122,14 @@ def test_passages_of_a_large_benchmark_are_found_as_well(spark):
     assert found == expected
 
 
+def test_answers_need_not_share_words_with_any_passage(spark):
+    passage = sentence(3, 40)
+    docs = documents(spark, [f"{passage} Forty-two!", f"{passage} {sentence(8, 9)}", *(sentence(i) for i in range(10, 20))])
+    bench = spark.createDataFrame([(1, passage, "forty-two"), (2, passage, "?!"), (3, passage, None)], "item_id long, text string, answer string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, bench).collect()}
+    assert found == {(1, 1), (1, 2), (2, 2), (1, 3), (2, 3)}
+
+
 def test_benchmark_search_of_odd_rows(spark):
     bench = spark.createDataFrame([(1, sentence(5))], "item_id long, text string")
     found = {r["doc_id"] for r in decontamination.leaks(odd_rows(spark), bench).collect()}
