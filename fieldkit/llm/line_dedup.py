@@ -21,8 +21,8 @@ EDITS = 2
 #: A written table of at most so many short rows is broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 400_000
 BROADCAST_BYTES = 48_000_000
-#: Lines below so many characters are ordinary repeats, such as headings, and stay.
-SHORTEST = 30
+#: In lines of so many characters two edits change a tenth at most; shorter lines repeat only lines equal to them.
+SHORTEST = 20
 
 
 def small_side(table: DataFrame, packed: str | None = None) -> DataFrame:
@@ -56,13 +56,14 @@ def shared_substrings(line: Column, length: Column, edits: int) -> tuple[list[Co
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """doc_id, at (line number), line and h (its hash), for lines worth comparing."""
+    """doc_id, at (line number), line and h (its hash), for lines with text. Blank lines part paragraphs and repeat nothing."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
-    return lines.where(F.char_length("line") >= SHORTEST).withColumn("h", F.xxhash64(F.lit(7), "line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64(F.lit(7), "line"))
 
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs (h, other) of different lines within ``edits`` edits, each pair once."""
+    """Pairs (h, other) of different lines within ``edits`` edits, each pair once, among lines of ``SHORTEST`` characters or more."""
+    lines = lines.where(F.char_length("line") >= SHORTEST)
     n = F.char_length("line")
     own, other = shared_substrings(F.col("line"), n, edits)
     made = lines.select("h", F.explode(F.array(

@@ -74,19 +74,20 @@ def test_lines_near_an_earlier_line_are_cut(spark):
                 at = rng.integers(0, len(line))
                 line = line[:at] + ["", "x", "xy"][rng.integers(0, 3)] + line[at + rng.integers(0, 2):]
             lines.append(str(line))
-        texts.append("\n".join([*lines, "short"]))
-    seen, expected = [], []
+        texts.append("\n".join([*lines, "", "short", f"Page {len(texts) % 20}", "All rights reserved" + "." * (len(texts) % 3)]))
+    seen, expected, removed = [], [], []
     for text in texts:
         kept = []
         for line in text.split("\n"):
-            if len(line) < line_dedup.SHORTEST or all(edits(line, x) > line_dedup.EDITS for x in seen):
+            near = [x for x in seen if min(len(line), len(x)) >= line_dedup.SHORTEST and edits(line, x) <= line_dedup.EDITS]
+            if not line or (line not in seen and not near):
                 kept.append(line)
-            if len(line) >= line_dedup.SHORTEST:
-                seen.append(line)
+            seen.append(line)
         expected.append("\n".join(kept))
+        removed.append(text.count("\n") + 1 - len(kept))
     found = line_dedup.without_repeats(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r["text"] for r in found] == expected
-    assert [r["n_removed"] for r in found] == [t.count("\n") - e.count("\n") for t, e in zip(texts, expected, strict=True)]
+    assert [r["n_removed"] for r in found] == removed
 
 
 def test_lines_of_odd_rows(spark):
