@@ -128,12 +128,12 @@ def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
     def listed(batches):
         for batch, texts in _texts(batches):
             keys, owner, at, around = anchors(texts)
-            # 48 bits of the gram's hash and 32 of its surroundings' tell them apart.
-            yield _packed(parts, keys, {"low": keys.astype("u4"), "high": (keys >> np.uint64(48)).astype("u2"), "around": around.astype("u4"),
+            # 48 bits of the gram's hash are enough beside all 64 of its surroundings', which alone say that text is equal.
+            yield _packed(parts, keys, {"low": keys.astype("u4"), "high": (keys >> np.uint64(48)).astype("u2"), "around": around,
                                         "ids": np.array(batch["doc_id"].to_pylist(), "i8")[owner], "at": at.astype("u4")})
 
     def met(batches):
-        for a in _gathered(batches, {"low": "u4", "high": "u2", "around": "u4", "ids": "i8", "at": "u4"}):
+        for a in _gathered(batches, {"low": "u4", "high": "u2", "around": "u8", "ids": "i8", "at": "u4"}):
             keys = a["low"].astype("u8") | a["high"].astype("u8") << np.uint64(32)
             order = np.lexsort((a["around"], keys))
             keys, around, ids, at = keys[order], a["around"][order], a["ids"][order], a["at"][order].astype("i8")

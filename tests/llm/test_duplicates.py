@@ -135,6 +135,25 @@ def test_repeated_text_matches_a_comparison_of_all_strings(spark):
         assert row["n_removed"] == row["n_bytes"] - len(kept)
 
 
+def test_one_phrase_in_very_many_surroundings_is_no_repeat(spark):
+    rng = np.random.default_rng(6)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", "u1")
+    phrases = letters[rng.integers(0, 26, (20_000, 16))]
+    phrase = min((p.tobytes() for p in phrases), key=lambda p: repeated_text.gram_hashes(p)[0])
+    rows = letters[rng.integers(0, 26, (300_000, 84))]
+    rows[:, 34:50] = np.frombuffer(phrase, "u1")
+    texts = [row.tobytes() for row in rows]
+    _, owner, at, around = repeated_text.anchors(texts)
+    owner, around = owner[at == 34], around[at == 34]
+    # Texts whose surroundings agree in half of their hash's bits, and in nothing else.
+    half = around.astype("u4")
+    order = np.argsort(half, kind="stable")
+    alike = np.flatnonzero(half[order][1:] == half[order][:-1])
+    pairs = [texts[owner[order[i + n]]].decode() for i in alike for n in (0, 1)]
+    assert pairs and len(set(pairs)) > 1
+    assert repeated_text.cut_repeats(documents(spark, pairs)).where("n_removed > 0").count() == 0
+
+
 def test_repeated_text_of_odd_rows(spark):
     found = {r["doc_id"]: r["n_removed"] for r in repeated_text.cut_repeats(odd_rows(spark)).collect()}
     size = len(sentence(5))
