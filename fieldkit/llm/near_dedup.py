@@ -34,7 +34,7 @@ BANDS, ROWS = 24, 5
 #: An estimate may lie this far below the wanted similarity.
 SLACK = 0.02
 SLICE_BYTES = 1_000_000
-#: Documents of one group compared at a time; a larger group goes on with one per class found.
+#: Documents compared at a time; a larger group is cut into blocks, and every two blocks are compared.
 GROUP_ROWS = 50_000
 
 
@@ -88,36 +88,41 @@ def group_links(rows: np.ndarray, least: float) -> tuple[list[tuple[int, int]],
     return links, classes
 
 
+def in_blocks(groups: DataFrame) -> DataFrame:
+    """``groups`` (group, n, doc_id) with groups of over ``GROUP_ROWS`` documents as one group for every two of their blocks."""
+    blocks = F.ceil(F.col("n") * 2 / GROUP_ROWS).cast("int")
+    mine = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    others = F.filter(F.sequence(F.lit(0), blocks - 1), lambda i: i != mine)
+    pairs = F.when(blocks <= 2, F.array(F.lit(0).cast("long"))).otherwise(
+        F.transform(others, lambda i: F.least(i, mine).cast("long") * blocks + F.greatest(i, mine)))
+    return groups.select("group", "doc_id", F.explode(pairs).alias("pair")).select(F.xxhash64("group", "pair").alias("group"), "doc_id")
+
+
 def links(groups: DataFrame, least: float) -> DataFrame:
     """Links (a, b) among the documents of each group (group, doc_id, signature)."""
 
     def run(batches):
         found, ids, rows, where = [], [], [], None
 
-        def close(last: bool):
-            nonlocal ids, rows
+        def close():
             if len(ids) > 1:
-                pairs, classes = group_links(np.frombuffer(b"".join(rows), "u1").reshape(len(ids), -1), least)
+                pairs, _ = group_links(np.frombuffer(b"".join(rows), "u1").reshape(len(ids), -1), least)
                 found.extend((ids[a], ids[b]) for a, b in pairs)
-                kept = np.unique(classes)
-                ids, rows = [ids[i] for i in kept], [rows[i] for i in kept]
-            if last:
-                ids, rows = [], []
+            ids.clear()
+            rows.clear()
 
         for batch in batches:
             for group, doc_id, signature in zip(*(batch[c].to_pylist() for c in ("group", "doc_id", "signature")), strict=True):
                 if group != where:
-                    close(last=True)
+                    close()
                     where = group
-                elif len(ids) >= GROUP_ROWS:
-                    close(last=False)
                 ids.append(doc_id)
                 rows.append(signature)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
                 found.clear()
             give_back()
-        close(last=True)
+        close()
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
 
@@ -139,8 +144,8 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     key = Window.partitionBy("key")
     met = texts.select("doc_id", F.explode("keys").alias("key")).withColumns({
         "n": F.count("doc_id").over(key), "members": F.bit_xor(F.xxhash64("doc_id")).over(key),
-    }).where("n > 1").select(F.xxhash64("n", "members").alias("group"), "doc_id").distinct()
-    groups = met.join(texts.select("doc_id", "signature"), "doc_id")
+    }).where("n > 1").select(F.xxhash64("n", "members").alias("group"), "n", "doc_id").distinct()
+    groups = in_blocks(met).join(texts.select("doc_id", "signature"), "doc_id")
     classes = components(links(groups, similarity - SLACK))
     named = texts.select("digest", F.col("doc_id").alias("id")).join(classes, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("class_id"))

@@ -48,6 +48,17 @@ def test_a_large_group_is_linked_through_its_typical_member():
     assert len(links) == 499 and len(set(classes)) == 1
 
 
+def test_every_two_members_of_a_large_group_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "GROUP_ROWS", 6)
+    rows = [(1, 20, i) for i in range(20)] + [(2, 6, i) for i in range(30, 36)]
+    groups = {}
+    for r in near_dedup.in_blocks(spark.createDataFrame(rows, "group long, n long, doc_id long")).collect():
+        groups.setdefault(r["group"], set()).add(r["doc_id"])
+    met = {(a, b) for ids in groups.values() for a in ids for b in ids if a < b}
+    assert met == {(a, b) for ids in (range(20), range(30, 36)) for a in ids for b in ids if a < b}
+    assert max(map(len, groups.values())) < 20
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
