@@ -2,7 +2,7 @@
 
 A document is the weighted set of its five-word runs. Dart signatures of these sets
 are cut into bands; documents that agree on a whole band meet in a group, and there
-whole signatures are compared. Equal texts are first reduced to one, so a group
+whole signatures are compared. Where these leave doubt, the sets themselves decide. Equal texts are first reduced to one, so a group
 holds different texts only, and groups with the same members are compared once.
 Within a group a document is compared with those it is not yet connected to, the
 most typical document first, so a large group of near copies takes a few passes
@@ -31,15 +31,15 @@ SIMILARITY = 0.8
 COORDINATES = 400
 #: Bands and rows per band: two documents of similarity 0.8 miss each other once in 14,000 times.
 BANDS, ROWS = 24, 5
-#: An estimate may lie this far below the wanted similarity.
-SLACK = 0.02
+#: Four standard errors: estimates this close to the wanted similarity are settled by the sets.
+DOUBT = 0.08
 SLICE_BYTES = 1_000_000
 #: Documents compared at a time; a larger group is cut into blocks, and every two blocks are compared.
 GROUP_ROWS = 50_000
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """doc_id, text digest, band keys and signature bytes; documents without words have no keys."""
+    """doc_id, text digest, band keys, signature and set bytes; documents without words have no keys."""
 
     def run(batches):
         for batch in batches:
@@ -50,6 +50,10 @@ def signed(docs: DataFrame) -> DataFrame:
                 runs, owner = runs[order], owner[order]
                 new = np.flatnonzero(np.diff(runs, prepend=0).astype(bool) | (np.diff(owner, prepend=-1) != 0))
                 weights = np.diff(np.append(new, len(runs))).astype("f8")
+                # The n-th occurrence of a run is an element of its own, so plain sets stand for weighted ones.
+                again = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
+                elements = (mixed(runs + again.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype("u4")
+                edges = np.searchsorted(owner, np.arange(n + 1))
                 darts = signatures(runs[new], weights, owner[new], n, COORDINATES)
                 keys = np.zeros((n, BANDS), "u8")
                 for row in range(ROWS):
@@ -61,14 +65,25 @@ def signed(docs: DataFrame) -> DataFrame:
                     pa.array(ids, pa.int64()), pa.array(digests, pa.binary()),
                     pa.array([k if d[0] else [] for k, d in zip(keys.astype("i8").tolist(), darts, strict=True)], pa.list_(pa.int64())),
                     pa.array([x.tobytes() for x in small], pa.binary()),
-                ], ["doc_id", "digest", "keys", "signature"])
+                    pa.array([np.sort(elements[i:j]).tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
+                ], ["doc_id", "digest", "keys", "signature", "elements"])
 
     return few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()).mapInArrow(
-        run, "doc_id long, digest binary, keys array<long>, signature binary")
+        run, "doc_id long, digest binary, keys array<long>, signature binary, elements binary")
 
 
-def group_links(rows: np.ndarray, least: float) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that connect each class of near signatures, and the class of each row."""
+def similarity_of(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two sorted sets."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / max(len(both) - shared, 1)
+
+
+def group_links(rows: np.ndarray, least: float, sets: list[bytes] | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect each class of near documents, and the class of each row.
+
+    Signatures alone decide if there are no ``sets``."""
+    doubt = DOUBT if sets else 0
     n = len(rows)
     classes, links = np.arange(n), []
     order = np.arange(n)
@@ -80,7 +95,16 @@ def group_links(rows: np.ndarray, least: float) -> tuple[list[tuple[int, int]],
         if not len(apart):
             break
         agree = (rows[apart] == rows[at]).mean(axis=1)
-        near = apart[(agree - 1 / 256) / (1 - 1 / 256) >= least]
+        agree = (agree - 1 / 256) / (1 - 1 / 256)
+        near = apart[agree >= least + doubt]
+        if sets:
+            mine, linked = np.frombuffer(sets[at], "u4"), set(classes[near].tolist())
+            settled = []
+            for x in apart[(agree >= least - doubt) & (agree < least + doubt)].tolist():
+                if classes[x] not in linked and similarity_of(mine, np.frombuffer(sets[x], "u4")) >= least:
+                    linked.add(classes[x])
+                    settled.append(x)
+            near = np.concatenate([near, np.array(settled, near.dtype)])
         if len(near):
             joined, first = np.unique(classes[near], return_index=True)
             links += [(at, x) for x in near[first]]
@@ -99,25 +123,27 @@ def in_blocks(groups: DataFrame) -> DataFrame:
 
 
 def links(groups: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) among the documents of each group (group, doc_id, signature)."""
+    """Links (a, b) among the documents of each group (group, doc_id, signature, elements)."""
 
     def run(batches):
-        found, ids, rows, where = [], [], [], None
+        found, ids, rows, sets, where = [], [], [], [], None
 
         def close():
             if len(ids) > 1:
-                pairs, _ = group_links(np.frombuffer(b"".join(rows), "u1").reshape(len(ids), -1), least)
+                pairs, _ = group_links(np.frombuffer(b"".join(rows), "u1").reshape(len(ids), -1), least, sets)
                 found.extend((ids[a], ids[b]) for a, b in pairs)
             ids.clear()
             rows.clear()
+            sets.clear()
 
         for batch in batches:
-            for group, doc_id, signature in zip(*(batch[c].to_pylist() for c in ("group", "doc_id", "signature")), strict=True):
+            for group, doc_id, signature, elements in zip(*(batch[c].to_pylist() for c in ("group", "doc_id", "signature", "elements")), strict=True):
                 if group != where:
                     close()
                     where = group
                 ids.append(doc_id)
                 rows.append(signature)
+                sets.append(elements)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
                 found.clear()
@@ -139,14 +165,14 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = write_table(signed(docs), spark, "signatures")
-    texts = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "keys", "signature")).alias("first"))
+    texts = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "keys", "signature", "elements")).alias("first"))
     texts = write_table(texts.select("digest", "first.*"), spark, "signatures")
     key = Window.partitionBy("key")
     met = texts.select("doc_id", F.explode("keys").alias("key")).withColumns({
         "n": F.count("doc_id").over(key), "members": F.bit_xor(F.xxhash64("doc_id")).over(key),
     }).where("n > 1").select(F.xxhash64("n", "members").alias("group"), "n", "doc_id").distinct()
-    groups = in_blocks(met).join(texts.select("doc_id", "signature"), "doc_id")
-    classes = components(links(groups, similarity - SLACK))
+    groups = in_blocks(met).join(texts.select("doc_id", "signature", "elements"), "doc_id")
+    classes = components(links(groups, similarity))
     named = texts.select("digest", F.col("doc_id").alias("id")).join(classes, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("class_id"))
     # One id can carry several texts; their classes are then one.

@@ -31,6 +31,17 @@ def test_near_copies_share_a_class(spark):
     assert kept.columns == docs.columns
 
 
+def test_exact_similarity_decides_near_the_limit(spark):
+    rng = np.random.default_rng(8)
+    texts, expected = [], {}
+    for i in range(60):
+        words = [f"w{n}" for n in rng.integers(0, 10 ** 9, 404)]
+        # 400 runs of five words, of which the copy lacks the last 84 (similarity 0.79) or 76 (0.81).
+        texts += [" ".join(words), " ".join(words[: 320 if i % 2 else 328])]
+        expected |= {2 * i + 1: 2 * i + 1, 2 * i + 2: 2 * i + 2 if i % 2 else 2 * i + 1}
+    assert dict(near_dedup.near_classes(documents(spark, texts)).collect()) == expected
+
+
 def test_near_copies_of_odd_rows(spark):
     found = dict(near_dedup.near_classes(odd_rows(spark)).collect())
     assert found == {i: i for i in range(1, 11)} | {6: 5}
