@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import decontamination, fingerprints, id_files, line_dedup, near_dedup, packing, quality, repeated_text, secret_scan, surrogates
+from fieldkit.llm import collocations, decontamination, fingerprints, id_files, line_dedup, near_dedup, packing, quality, repeated_text, secret_scan, surrogates
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def text_quality(spark: SparkSession, base: str) -> DataFrame:
     """Give every document its perplexity under a model of trusted text, and whether it is kept."""
     return quality.judged(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """List each language's phrases that hold together most closely."""
+    return collocations.collocations(read_table(spark, base, "documents"))
