@@ -7,7 +7,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldkit.llm import collocations, decontamination, fingerprints, id_files, line_dedup, near_dedup, packing, quality, repeated_text, secret_scan, surrogates
+from fieldkit.llm import collocations, decontamination, fingerprints, id_files, line_dedup, near_dedup, packing, quality, repeated_text, secret_scan, surrogates, web_archive
 from fieldkit.session import table_path
 from fieldkit.sources.tables import read_table
 
@@ -81,3 +81,12 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
     """List each language's phrases that hold together most closely."""
     return collocations.collocations(read_table(spark, base, "documents"))
+
+
+def pages_archived(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages as WARC archives with an index, look every page up in it, and read it back."""
+    folder, pages = table_path(spark, "web_archive"), read_table(spark, base, "pages")
+    web_archive.write_archives(pages, folder)
+    found = web_archive.look_up(spark, folder, pages.select("url", "page_id").distinct())
+    return web_archive.read_captures(spark, folder, found).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
