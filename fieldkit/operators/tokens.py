@@ -66,6 +66,14 @@ def _fold_python(text: str | None) -> str | None:
     return "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
 
 
+def letters_left(char: str) -> int:
+    """How many letters, spaces aside, a character leaves in the normalised, uncased text."""
+    kind = unicodedata.category(char)
+    if char in "\0\ufffd\t\n\r" or kind in ("Cc", "Cf", "Zs"):
+        return 0
+    return len(_fold_python(char))
+
+
 @pandas_udf(StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
     return texts.map(_fold_python)

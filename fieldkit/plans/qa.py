@@ -208,8 +208,8 @@ def question_scores(qs: DataFrame, preds: DataFrame) -> DataFrame:
     )
 
 
-def qa_metric(spark, base):
-    scored = question_scores(qa_questions(spark, base), read_table(spark, base, "qa_predictions"))
+def by_scope(scored: DataFrame) -> DataFrame:
+    """Means of the questions' scores over all, those with gold answers and those without."""
     scope = F.explode(F.array(F.lit("all"), F.when(F.col("has_ans"), "has_ans").otherwise("no_ans")))
     return scored.select(scope.alias("scope"), "exact", "f1").groupBy("scope").agg(
         F.count(F.lit(1)).alias("total"),
@@ -217,6 +217,10 @@ def qa_metric(spark, base):
         (100.0 * F.avg("f1")).alias("f1"))
 
 
+def qa_metric(spark, base):
+    return by_scope(question_scores(qa_questions(spark, base), read_table(spark, base, "qa_predictions")))
+
+
 def best_thresholds(scored: DataFrame) -> DataFrame:
     """The no-answer threshold maximising each measure: walk questions by
     rising null_prob (ties by qid), keep the first strict maximum of the

@@ -25,6 +25,7 @@ SCHEMAS = {
         "answers:array<struct<text:string, answer_start:int>>>>>>"
     ),
     "qa_predictions": "qid string, prediction string, null_prob double",
+    "qa_window_logits": "qid string, window int, start_logits array<double>, end_logits array<double>",
     "tagged_tokens": "sent_id bigint, pos int, word string, tag string, pred_tag string",
     "graph_edges": "src bigint, dst bigint",
     "vocab": "token string, id int",
