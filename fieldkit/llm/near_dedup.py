@@ -2,8 +2,10 @@
 
 A document is the weighted set of its five-word runs. Dart signatures of these sets
 are cut into bands; documents that agree on a whole band meet in a group, and there
-whole signatures are compared. Where these leave doubt, the sets themselves decide. Equal texts are first reduced to one, so a group
+whole signatures are compared. Equal texts are first reduced to one, so a group
 holds different texts only, and groups with the same members are compared once.
+Where signatures leave doubt, the sets themselves decide; only the sets of documents
+in doubt are made for that, in a second pass.
 Within a group a document is compared with those it is not yet connected to, the
 most typical document first, so a large group of near copies takes a few passes
 and no list of all its pairs. Links join into classes across groups.
@@ -38,22 +40,23 @@ SLICE_BYTES = 1_000_000
 GROUP_ROWS = 50_000
 
 
+def runs_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word runs of all texts, sorted within each text, the text of each, and where a new run starts."""
+    runs, owner = shingles(texts, WORDS)
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    return runs, owner, np.flatnonzero(np.diff(runs, prepend=0).astype(bool) | (np.diff(owner, prepend=-1) != 0))
+
+
 def signed(docs: DataFrame) -> DataFrame:
-    """doc_id, text digest, band keys, signature and set bytes; documents without words have no keys."""
+    """doc_id, text digest, band keys and signature; documents without words have no keys."""
 
     def run(batches):
         for batch in batches:
             for part, texts in text_slices(batch, SLICE_BYTES):
                 ids, n = part["doc_id"].to_pylist(), len(texts)
-                runs, owner = shingles(texts, WORDS)
-                order = np.lexsort((runs, owner))
-                runs, owner = runs[order], owner[order]
-                new = np.flatnonzero(np.diff(runs, prepend=0).astype(bool) | (np.diff(owner, prepend=-1) != 0))
+                runs, owner, new = runs_of(texts)
                 weights = np.diff(np.append(new, len(runs))).astype("f8")
-                # The n-th occurrence of a run is an element of its own, so plain sets stand for weighted ones.
-                again = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
-                elements = (mixed(runs + again.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype("u4")
-                edges = np.searchsorted(owner, np.arange(n + 1))
                 darts = signatures(runs[new], weights, owner[new], n, COORDINATES)
                 keys = np.zeros((n, BANDS), "u8")
                 for row in range(ROWS):
@@ -65,11 +68,28 @@ def signed(docs: DataFrame) -> DataFrame:
                     pa.array(ids, pa.int64()), pa.array(digests, pa.binary()),
                     pa.array([k if d[0] else [] for k, d in zip(keys.astype("i8").tolist(), darts, strict=True)], pa.list_(pa.int64())),
                     pa.array([x.tobytes() for x in small], pa.binary()),
-                    pa.array([np.sort(elements[i:j]).tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)], pa.binary()),
-                ], ["doc_id", "digest", "keys", "signature", "elements"])
+                ], ["doc_id", "digest", "keys", "signature"])
 
     return few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull()).mapInArrow(
-        run, "doc_id long, digest binary, keys array<long>, signature binary, elements binary")
+        run, "doc_id long, digest binary, keys array<long>, signature binary")
+
+
+def run_sets(docs: DataFrame) -> DataFrame:
+    """doc_id and ``elements``, the sorted set of the text's word runs as 32 bits of each one's hash.
+
+    The n-th occurrence of a run is an element of its own, so plain sets stand for weighted ones."""
+
+    def run(batches):
+        for batch in batches:
+            for part, texts in text_slices(batch, SLICE_BYTES):
+                runs, owner, new = runs_of(texts)
+                again = np.arange(len(runs)) - np.repeat(new, np.diff(np.append(new, len(runs))))
+                elements = (mixed(runs + again.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype("u4")
+                edges = np.searchsorted(owner, np.arange(len(texts) + 1))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(
+                    [np.sort(elements[i:j]).tobytes() for i, j in zip(edges[:-1], edges[1:], strict=True)], pa.binary())], ["doc_id", "elements"])
+
+    return few_rows_a_batch(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, elements binary")
 
 
 def similarity_of(a: np.ndarray, b: np.ndarray) -> float:
@@ -79,13 +99,14 @@ def similarity_of(a: np.ndarray, b: np.ndarray) -> float:
     return shared / max(len(both) - shared, 1)
 
 
-def group_links(rows: np.ndarray, least: float, sets: list[bytes] | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that connect each class of near documents, and the class of each row.
+def group_links(rows: np.ndarray, least: float, classes: np.ndarray, sets: list[bytes] | None = None,
+                doubt: float = DOUBT) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """Links that connect each class of near documents, the class of each row, and the rows still in doubt.
 
-    Signatures alone decide if there are no ``sets``."""
-    doubt = DOUBT if sets else 0
+    ``classes`` are those known before. Without ``sets``, only clear signatures link, and
+    a row is in doubt if its signature leaves open whether it belongs to another class."""
     n = len(rows)
-    classes, links = np.arange(n), []
+    classes, links, doubtful = classes.copy(), [], np.zeros(n, bool)
     order = np.arange(n)
     if n > 8:
         usual = np.array([np.bincount(column).argmax() for column in rows.T], "u1")
@@ -97,19 +118,22 @@ def group_links(rows: np.ndarray, least: float, sets: list[bytes] | None = None)
         agree = (rows[apart] == rows[at]).mean(axis=1)
         agree = (agree - 1 / 256) / (1 - 1 / 256)
         near = apart[agree >= least + doubt]
+        open_ = apart[(agree >= least - doubt) & (agree < least + doubt)]
         if sets:
             mine, linked = np.frombuffer(sets[at], "u4"), set(classes[near].tolist())
             settled = []
-            for x in apart[(agree >= least - doubt) & (agree < least + doubt)].tolist():
+            for x in open_.tolist():
                 if classes[x] not in linked and similarity_of(mine, np.frombuffer(sets[x], "u4")) >= least:
                     linked.add(classes[x])
                     settled.append(x)
             near = np.concatenate([near, np.array(settled, near.dtype)])
+        elif len(open_):
+            doubtful[open_] = doubtful[at] = True
         if len(near):
             joined, first = np.unique(classes[near], return_index=True)
             links += [(at, x) for x in near[first]]
             classes[np.isin(classes, joined)] = classes[at]
-    return links, classes
+    return links, classes, doubtful & (classes != classes[0]).any()
 
 
 def in_blocks(groups: DataFrame) -> DataFrame:
@@ -123,37 +147,47 @@ def in_blocks(groups: DataFrame) -> DataFrame:
 
 
 def links(groups: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) among the documents of each group (group, doc_id, signature, elements)."""
+    """Links (a, b) among the documents of each group (group, doc_id, signature, and known and elements if there are any).
+
+    Where there are no elements, a document in doubt is a row too: a, the class found
+    for it in its group as b, and the group."""
+    exact = "elements" in groups.columns
 
     def run(batches):
-        found, ids, rows, sets, where = [], [], [], [], None
+        found, held, where = [], [], None
 
         def close():
-            if len(ids) > 1:
-                pairs, _ = group_links(np.frombuffer(b"".join(rows), "u1").reshape(len(ids), -1), least, sets)
-                found.extend((ids[a], ids[b]) for a, b in pairs)
-            ids.clear()
-            rows.clear()
-            sets.clear()
+            if len(held) > 1:
+                ids, rows, known, sets = zip(*held, strict=True)
+                classes = np.unique(known, return_inverse=True)[1] if exact else np.arange(len(ids))
+                pairs, classes, doubtful = group_links(
+                    np.frombuffer(b"".join(rows), "u1").reshape(len(ids), -1), least, classes, sets if exact else None)
+                found.extend((ids[a], ids[b], None) for a, b in pairs)
+                found.extend((ids[a], int(classes[a]), where) for a in np.flatnonzero(doubtful))
+            held.clear()
+
+        def batch_of():
+            made = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b", "group"])
+            found.clear()
+            return made
 
         for batch in batches:
-            for group, doc_id, signature, elements in zip(*(batch[c].to_pylist() for c in ("group", "doc_id", "signature", "elements")), strict=True):
+            for group, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if group != where:
                     close()
                     where = group
-                ids.append(doc_id)
-                rows.append(signature)
-                sets.append(elements)
+                held.append(row)
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
-                found.clear()
+                yield batch_of()
             give_back()
         close()
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+            yield batch_of()
 
     parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return groups.repartition(parts, "group").sortWithinPartitions("group", "doc_id").mapInArrow(run, "a long, b long")
+    rows = groups.select("group", "doc_id", "signature", *(
+        F.col(c) if exact else F.lit(None).cast(t).alias(c) for c, t in (("known", "long"), ("elements", "binary"))))
+    return rows.repartition(parts, "group").sortWithinPartitions("group", "doc_id").mapInArrow(run, "a long, b long, group long")
 
 
 def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -165,14 +199,20 @@ def near_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = write_table(signed(docs), spark, "signatures")
-    texts = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "keys", "signature", "elements")).alias("first"))
+    texts = rows.groupBy("digest").agg(F.min(F.struct("doc_id", "keys", "signature")).alias("first"))
     texts = write_table(texts.select("digest", "first.*"), spark, "signatures")
     key = Window.partitionBy("key")
     met = texts.select("doc_id", F.explode("keys").alias("key")).withColumns({
         "n": F.count("doc_id").over(key), "members": F.bit_xor(F.xxhash64("doc_id")).over(key),
     }).where("n > 1").select(F.xxhash64("n", "members").alias("group"), "n", "doc_id").distinct()
-    groups = in_blocks(met).join(texts.select("doc_id", "signature", "elements"), "doc_id")
-    classes = components(links(groups, similarity))
+    signatures_ = texts.select("doc_id", "signature")
+    clear = write_table(links(in_blocks(met).join(signatures_, "doc_id"), similarity), spark, "near_links")
+    doubtful = clear.where("group is not null").select("group", F.col("a").alias("doc_id"), F.col("b").alias("known"))
+    # Texts are shuffled only if the documents in doubt are too many to broadcast.
+    asked = small_side(write_table(doubtful.select(F.col("doc_id").alias("_asked")).distinct(), spark, "doubtful"))
+    sets = write_table(run_sets(docs.join(asked, F.col("doc_id") == F.col("_asked"), "left_semi")), spark, "run_sets")
+    settled = links(doubtful.join(signatures_, "doc_id").join(sets, "doc_id"), similarity)
+    classes = components(clear.where("group is null").union(settled).select("a", "b"))
     named = texts.select("digest", F.col("doc_id").alias("id")).join(classes, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("class_id"))
     # One id can carry several texts; their classes are then one.

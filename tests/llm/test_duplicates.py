@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,31 @@ def test_exact_similarity_decides_near_the_limit(spark):
     assert dict(near_dedup.near_classes(documents(spark, texts)).collect()) == expected
 
 
+def test_classes_equal_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    texts = []
+    for family in range(12):
+        words = sentence(family, 220).split()
+        for _ in range(12):
+            mine = list(words)
+            for at in rng.integers(0, len(mine), rng.integers(0, 12)):
+                mine[at] = f"new{rng.integers(1000)}"
+            texts.append(" ".join(mine))
+
+    def runs(text):
+        words = text.split()
+        seen = Counter(tuple(words[i: i + 5]) for i in range(len(words) - 4))
+        return {(r, i) for r, n in seen.items() for i in range(n)}
+
+    sets, classes = [runs(t) for t in texts], list(range(1, len(texts) + 1))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and classes[a] != classes[b]:
+            old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
+            classes = [new if c == old else c for c in classes]
+    assert 20 < len(set(classes)) < 120
+    assert dict(near_dedup.near_classes(documents(spark, texts)).collect()) == dict(enumerate(classes, 1))
+
+
 def test_near_copies_of_odd_rows(spark):
     found = dict(near_dedup.near_classes(odd_rows(spark)).collect())
     assert found == {i: i for i in range(1, 11)} | {6: 5}
@@ -55,7 +81,7 @@ def test_a_large_group_is_linked_through_its_typical_member():
     rows = np.tile(base, (500, 1))
     for row in rows[1:]:
         row[rng.choice(400, 60, replace=False)] = rng.integers(0, 256, 60)
-    links, classes = near_dedup.group_links(rows, 0.8)
+    links, classes, _ = near_dedup.group_links(rows, 0.8, np.arange(len(rows)), doubt=0)
     assert len(links) == 499 and len(set(classes)) == 1
 
 
