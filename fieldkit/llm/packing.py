@@ -23,12 +23,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldkit.llm.token_ids import TextEncoder, few_rows_a_batch, text_slices
+from fieldkit.llm.token_ids import few_rows_a_batch, text_slices, worker_encoder
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 1 << 17
 #: Text encoded and packed at a time.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 8_000_000
 
 Piece = tuple[int, int, int]  # document, first id, number of ids
 
@@ -113,7 +113,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts: tuple[int, ...]
               "sequence_id long, offset long, context int, step long")
 
     def run(batches):
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         shelves, kept, number = Shelves(contexts), {}, 0
         sequence = step = TaskContext.get().partitionId() << 40
 
