@@ -4,7 +4,8 @@ Benchmark passages are weighted by TF-IDF, with document counts from the whole c
 Singular value decompositions give every block of passages a latent space of its own,
 wide enough for nearly all of each passage's weight, so a passage is found as well in a
 large benchmark as in a small one. Every document is read as overlapping windows of words;
-windows whose cosine with a passage is high enough are candidates. A candidate is a
+windows whose cosine with a passage is high enough are candidates. Long passages are
+searched for in parts, since a window can't be much like all of one. A candidate is a
 leak if the longest common subsequence covers most of the passage's words, and the
 words that carry its answer are there too: those of the ``answer`` column if the
 benchmark has one with words in it, else the passage's rarest.
@@ -38,8 +39,10 @@ COSINE = 0.25
 #: Least share of a passage's words, in order, and of its answer words.
 SHARED, ANSWERED = 0.7, 0.6
 ANSWER_WORDS = 5
-#: Most passages whose words every task can hold; a larger benchmark is searched part by part.
+#: About as many passages as every task can hold; a larger benchmark is searched for in so many at a time.
 MOST_ITEMS = 100_000
+#: Words of a passage that are searched for at once.
+PART_WORDS = 2 * WINDOW
 SLICE_BYTES = 2_000_000
 #: Words whose vectors are summed at a time; so few stay in a processor's cache.
 GATHERED = 1 << 11
@@ -59,9 +62,7 @@ class Benchmark:
 
 def read_benchmark(benchmark: DataFrame) -> Benchmark:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
-    rows = benchmark.where(F.length(F.trim("text")) > 0).select("item_id", "text", answer.alias("answer")).limit(MOST_ITEMS + 1).collect()
-    if len(rows) > MOST_ITEMS:
-        raise ValueError(f"the benchmark has over {MOST_ITEMS} passages: search for them part by part")
+    rows = benchmark.where(F.length(F.trim("text")) > 0).select("item_id", "text", answer.alias("answer")).collect()
     return Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows], [r["answer"] for r in rows])
 
 
@@ -175,12 +176,27 @@ def window_vectors(words: np.ndarray, edges: np.ndarray, space: LatentSpace, idf
     return text[starts], place[starts] * half, vectors
 
 
+def in_parts(passage: np.ndarray) -> list[np.ndarray]:
+    """The passage in equal parts of at most ``PART_WORDS`` words."""
+    return np.array_split(passage, max(1, -(-len(passage) // PART_WORDS)))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, cosine and shared (part of the passage's words found in order) of every leak.
 
     Null and empty texts and passages match nothing, rows without a doc_id are left
     out, a repeated id is reported once per passage, and other columns are ignored.
     """
+    turns = -(-benchmark.count() // MOST_ITEMS)
+    if turns <= 1:
+        return _leaks(docs, benchmark)
+    benchmark = benchmark.dropDuplicates()
+    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(turns))
+    return reduce(DataFrame.union, (write_table(_leaks(docs, benchmark.where(turn == i)), docs.sparkSession, "benchmark_leaks") for i in range(turns))).groupBy(
+        "doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("shared").alias("shared"))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     bench = read_benchmark(benchmark)
     schema = "doc_id long, item_id long, cosine double, shared double"
@@ -191,9 +207,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keys = [a if len(a) else w[np.argsort(-idf[w], kind="stable")[:ANSWER_WORDS]]
             for a, w in zip(bench.answers, bench.words, strict=True)]
     items, ids = bench.words, bench.ids
+    parts = [(item, part) for item, words in enumerate(items) for part in in_parts(words)]
+    item_of = np.array([item for item, _ in parts])
 
     def search(low: int, spaces: list[LatentSpace]) -> DataFrame:
-        """Leaks of the passages from number ``low`` on that ``spaces`` hold."""
+        """Leaks of the passages whose parts from number ``low`` on ``spaces`` hold."""
         def run(batches):
             for batch in batches:
                 texts, doc_ids = _codes(batch), batch["doc_id"].to_pylist()
@@ -206,7 +224,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         cosine = vectors @ space.passages.T
                         best: dict[tuple[int, int], tuple[float, int]] = {}
                         for w, p in zip(*np.nonzero(cosine >= COSINE), strict=True):
-                            key = (int(owner[w]), low + number * BLOCK + int(p))
+                            key = (int(owner[w]), int(item_of[low + number * BLOCK + p]))
                             best[key] = max(best.get(key, (0.0, 0)), (min(float(cosine[w, p]), 1.0), int(start[w])))
                         for (text, item), (near_by, at) in best.items():
                             n = len(items[item])
@@ -221,8 +239,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return rows.mapInArrow(run, schema)
 
     found, spaces, first = [], [], 0
-    for low in range(0, len(items), BLOCK):
-        spaces.append(LatentSpace(items[low: low + BLOCK], idf))
+    for low in range(0, len(parts), BLOCK):
+        spaces.append(LatentSpace([part for _, part in parts[low: low + BLOCK]], idf))
         if sum(s.vectors.nbytes + s.rows.nbytes for s in spaces) >= SPACE_BYTES:
             found.append(write_table(search(first, spaces), spark, "benchmark_leaks"))
             spaces, first = [], low + BLOCK

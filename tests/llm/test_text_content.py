@@ -122,6 +122,19 @@ def test_passages_of_a_large_benchmark_are_found_as_well(spark):
     assert found == expected
 
 
+def test_long_passages_and_large_benchmarks_are_found(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    words = np.array([f"w{i}" for i in range(5000)])
+    passages = [list(rng.choice(words, n)) for n in (1500, 5000, 38, 300, 129)]
+    around = [str(x) for x in rng.choice(words, 900)]
+    texts = [" ".join([*around[:400], *p[:60], "new", *p[61:], *around[400:]]) for p in passages] + [" ".join(passages[1][:1500]), " ".join(around)]
+    bench = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages, 1)], "item_id long, text string")
+    for most in (100_000, 2):
+        monkeypatch.setattr(decontamination, "MOST_ITEMS", most)
+        found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(documents(spark, texts), bench).collect()}
+        assert found == {(i, i) for i in range(1, 6)}
+
+
 def test_answers_need_not_share_words_with_any_passage(spark):
     passage = sentence(3, 40)
     docs = documents(spark, [f"{passage} Forty-two!", f"{passage} {sentence(8, 9)}", *(sentence(i) for i in range(10, 20))])
