@@ -6,9 +6,10 @@ Hence ``add`` and ``remove`` of a paragraph need neither the rest of the text no
 its order, and equal multisets of paragraphs have equal fingerprints.
 
 The vector has two parts. ``WHOLE`` lanes of 64 bits hold a cryptographic digest of
-the paragraph and decide equality. ``PIECES`` lanes of 16 bits count signed hashes
-of the paragraph's byte 12-grams: sums of these keep angles, so the cosine of two
-fingerprints estimates how much text two documents share.
+the paragraph and decide equality. ``PIECES`` lanes of 32 bits count signed hashes
+of the 12 bytes that end in each byte of the paragraph, fewer at its start, with how
+often they came before in it: sums of these keep angles, so the cosine of two fingerprints estimates how much text two
+documents share, short lines included.
 """
 
 from __future__ import annotations
@@ -28,37 +29,61 @@ SLICE_CHARS = 1_000_000
 
 
 def vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The two parts of each text's fingerprint: (n, WHOLE) uint64 and (n, PIECES) int16."""
+    """The two parts of each text's fingerprint: (n, WHOLE) uint64 and (n, PIECES) int32."""
     raw = [t.encode("utf-8", "surrogatepass") for t in texts]
     whole = np.zeros((len(raw), WHOLE), "u8")
     for i, text in enumerate(raw):
         digests = b"".join([hashlib.blake2b(p).digest() for p in text.split(b"\n")])
         whole[i] = np.frombuffer(digests, "<u8").reshape(-1, WHOLE).sum(axis=0, dtype="u8")
-    joined = b"\n".join(raw) + b"\n" + bytes(GRAM)
+    joined = bytes(GRAM) + b"\n".join(raw) + b"\n"
     n = len(joined) - GRAM
-    # Words of eight bytes at every byte offset.
-    at = np.ndarray(n, "<u8", joined, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
-    at ^= np.ndarray(n, "<u4", joined, GRAM - 4, (1,)).astype("u8") * np.uint64(0xC2B2AE3D27D4EB4F)
+    # The last eight bytes up to each place, and the four before them.
+    late = np.ndarray(n, "<u8", joined, GRAM - 7, (1,)).copy()
+    early = np.ndarray(n, "<u4", joined, GRAM - 11, (1,)).astype("u8")
+    place = np.arange(n)
+    breaks = np.frombuffer(joined, "u1", offset=GRAM) == 10
+    begins = np.maximum.accumulate(np.concatenate([[0], np.where(breaks, place + 1, 0)[:-1]]))
+    length = place - begins + 1
+    # Near the start of a paragraph, bytes before it are blanked.
+    short = np.flatnonzero(length < GRAM)
+    cut = (8 * np.maximum(8 - length[short], 0)).astype("u8")
+    late[short] = late[short] >> cut << cut
+    cut = (8 * np.minimum(GRAM - length[short], 4)).astype("u8")
+    early[short] = early[short] >> cut << cut
+    at = late * np.uint64(0x9E3779B97F4A7C15)
+    at ^= early * np.uint64(0xC2B2AE3D27D4EB4F)
     at ^= at >> np.uint64(29)
     at *= np.uint64(0xBF58476D1CE4E5B9)
-    breaks = np.concatenate([[0], np.cumsum(np.frombuffer(joined, "u1") == 10)])
-    inside = np.flatnonzero(breaks[GRAM: GRAM + n] == breaks[:n])
+    inside = np.flatnonzero(~breaks)
     ends = np.cumsum([len(x) + 1 for x in raw])
     owner = np.searchsorted(ends, inside, side="right")
     at = at[inside]
+    # A gram's second occurrence in a paragraph counts as another gram, and so on, so
+    # that text which repeats itself doesn't outweigh all else.
+    alike = at + np.cumsum(breaks)[inside].astype("u8") * np.uint64(0x94D049BB133111EB)
+    order = np.argsort(alike)
+    alike = alike[order]
+    again = np.flatnonzero(alike[1:] == alike[:-1]) + 1
+    first = np.arange(len(alike))
+    first[again] = 0
+    nth = again - np.maximum.accumulate(first)[again]
+    again = order[again]
+    at[again] = (at[again] ^ nth.astype("u8")) * np.uint64(0xD6E8FEB86659FD93)
+    at[again] ^= at[again] >> np.uint64(32)
+    at[again] *= np.uint64(0xD6E8FEB86659FD93)
     lane = owner * PIECES + (at >> np.uint64(56)).astype("i8") % PIECES
     sign = ((at >> np.uint64(40)) & np.uint64(1)).astype("f8") * 2 - 1
     sums = np.bincount(lane, weights=sign, minlength=len(raw) * PIECES).astype("i8")
-    return whole, sums.astype("i2").reshape(-1, PIECES)
+    return whole, sums.astype("i4").reshape(-1, PIECES)
 
 
 def written(whole: np.ndarray, pieces: np.ndarray) -> str:
-    return base64.b64encode(whole.astype("<u8").tobytes() + pieces.astype("<i2").tobytes()).decode()
+    return base64.b64encode(whole.astype("<u8").tobytes() + pieces.astype("<i4").tobytes()).decode()
 
 
 def read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[: 8 * WHOLE], "<u8"), np.frombuffer(raw[8 * WHOLE:], "<i2")
+    return np.frombuffer(raw[: 8 * WHOLE], "<u8"), np.frombuffer(raw[8 * WHOLE:], "<i4")
 
 
 def fingerprint(text: str | None) -> str:

@@ -28,6 +28,16 @@ def test_edited_texts_take_from_the_next_document(spark):
         assert 0 <= row["near_next"] <= 1 and (i > 25 or row["near_edited"] > row["near_next"])
 
 
+def test_half_replaced_texts_stay_alike():
+    texts = ["\n".join(f"x{i} = {i}" for i in range(300)), "a" * 199_000, "abcd", "a\nb\nc\nd", sentence(3, 400)]
+    others = [sentence(4, 300)] * 5
+    changed = [fingerprints.edited(a, b) for a, b in zip(texts, others, strict=True)]
+    (_, a), (_, b), (_, c) = map(fingerprints.vectors, (texts, changed, others))
+    apart = np.zeros(5, bool)
+    near, far = fingerprints.likeness(a, b, apart), fingerprints.likeness(a, c, apart)
+    assert (near > 0.3).all() and (near > far + 0.2).all()
+
+
 def test_fingerprints_of_odd_rows(spark):
     assert fingerprints.fingerprint_edits(odd_rows(spark)).count() == odd_rows(spark).count()
     one = fingerprints.fingerprint_edits(documents(spark, ["abcd"])).first()
