@@ -89,6 +89,37 @@ def test_surrogates_keep_format_and_identity(spark):
     assert cards[1].replace(" ", "") == cards[2] and cards[4] in surrogates.GIVEN["latin", "m"]
 
 
+def test_names_keep_their_parts_apart_and_together(spark):
+    # All personal data here is made up for the test.
+    texts = ["Mr John Smith came. Later John Smith left, and Smith's dog too. Monday was fine.", "Mr Smith met Dr Alice Brown and Ms Carol O'Neil.",
+             "Smith is no one's name here. Änna@x.com, Herr Dr. Jean-Luc McAdam", "Prof. Dr. Anna K. Brown, SMITH", None]
+    found = [r["text"] for r in surrogates.replaced(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    given, family = re.match(r"Mr (\w+) (\w+) came\.", found[0]).groups()
+    assert found[0] == f"Mr {given} {family} came. Later {given} {family} left, and {family}'s dog too. Monday was fine."
+    alice, brown, carol, neil = re.fullmatch(rf"Mr {family} met Dr (\w+) (\w+) and Ms (\w+) (\w+)\.", found[1]).groups()
+    assert carol.startswith(surrogates.GIVEN["latin", "f"]) and len({given, family, alice, brown, carol, neil}) == 6
+    assert re.fullmatch(r"Smith is no one's name here\. Ä[a-z]+@[a-z]\.com, Herr Dr\. [A-Z][a-z]+ [A-Z][a-z]+", found[2]), found[2]
+    assert "Änna" not in found[2] and re.fullmatch(rf"Prof\. Dr\. [A-Z][a-z]+ K\. {brown}, SMITH", found[3])
+
+
+def test_phones_of_several_countries_and_valid_cards(spark):
+    # All personal data here is made up for the test.
+    numbers = ["+33 1 23 45 67 89", "+49 30 12345678", "01 23 45 67 89", "030 12345678", "612 34 56 78", "+34 612 345 678", "4111111111111111", "4111-1111-1111-1111"]
+    plain = ["1700000000000", "12 345 678", "2024-01-02 03:04", "3.14159265358979"]
+    found = [r["text"] for r in surrogates.replaced(documents(spark, [f"a {x}, b" for x in numbers + plain]), "k").orderBy("doc_id").collect()]
+    for old, new in zip(numbers, found, strict=False):
+        assert old not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"a {old}, b")
+    assert found[0].startswith("a +33 ") and found[1].startswith("a +49 ") and found[8:] == [f"a {x}, b" for x in plain]
+    digits = [int(x) for x in re.sub(r"\D", "", found[6])]
+    assert sum(digits[1::2]) % 10 == -sum(sum(divmod(2 * x, 10)) for x in digits[::2]) % 10
+
+
+def test_short_addresses_never_run_out(spark):
+    texts = [f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrst"]
+    found = [r["text"] for r in surrogates.replaced(documents(spark, texts), "k").collect()]
+    assert len(set(found)) == len(texts) and not set(found) & set(texts)
+
+
 def test_surrogates_differ_where_values_do(spark):
     texts = [f"10.0.{i // 250}.{i % 250}" for i in range(600)]
     found = [r["text"] for r in surrogates.replaced(documents(spark, texts), "k").collect()]
