@@ -137,10 +137,12 @@ def _other_name(value: Column, kind: Column, digest: Column, longer: Column) ->
 
 def _checked(number: Column) -> Column:
     """The card number with its last digit set to the right check digit."""
-    start = F.substr(number, F.lit(1), F.length(number) - 1)
-    digits = F.regexp_replace(start, "[^0-9]", "")
-    right = F.filter(F.array(*(F.lit(str(i)) for i in range(10))), lambda d: F.call_function("luhn_check", F.concat(digits, d)))
-    return F.concat(start, F.element_at(right, 1))
+    def finish(start: Column) -> Column:
+        right = [F.when(F.call_function("luhn_check", F.concat(F.regexp_replace(start, "[^0-9]", ""), F.lit(str(d)))), str(d)) for d in range(10)]
+        return F.concat(start, F.coalesce(*right))
+
+    # As the variable of a lambda, the number is made only once.
+    return F.element_at(F.transform(F.array(F.regexp_replace(number, ".$", "")), finish), 1)
 
 
 def surrogate(value: Column, kind: Column, digest: Column, draw: Column) -> Column:
@@ -196,7 +198,8 @@ def replaced(docs: DataFrame, key: str) -> DataFrame:
     spark = docs.sparkSession
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     hits = write_table(docs.select("doc_id", found.alias("values")).where(F.size("values") > 0), spark, "personal_hits")
-    each = hits.select("doc_id", F.explode("values").alias("value")).withColumn("kind", kind_of(F.col("value"))).where("kind IS NOT NULL")
+    each = hits.select("doc_id", F.explode("values").alias("value"))
+    each = write_table(each.withColumn("kind", kind_of(F.col("value"))), spark, "personal_kinds").where("kind IS NOT NULL")
     each = each.select("doc_id", F.inline(parts_of(F.col("value"), F.col("kind")))).distinct()
     new = each.select("doc_id", "value").distinct().join(surrogates(each.drop("doc_id"), key), "value").groupBy(F.col("doc_id").alias("_doc_id")).agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"))
