@@ -1,3 +1,5 @@
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 
@@ -14,3 +16,37 @@ def test_power_exponent_is_found_far_from_one(spark):
 
     grid = np.arange(5.5, 15, 0.01)
     assert scale.box_cox_fit(values, "v") == pytest.approx(grid[np.argmax([likelihood(p) for p in grid])], abs=0.02)
+
+
+#: Made up, with ties, negative values, zero and a missing value.
+VALUES = [3.0, -1.5, 0.0, 8.25, 3.0, 3.0, 100.0, -7.0, 2.5, None]
+
+
+def test_scaled_values_follow_their_formulas(spark):
+    df = spark.createDataFrame(list(enumerate(VALUES)), "id long, v double")
+    x = np.array(VALUES[:-1])
+    low, middle, high = np.percentile(x, [25, 50, 75])
+    place = [(x < v).sum() + ((x == v).sum() + 1) / 2 for v in x]
+    ranks = np.lexsort((np.arange(len(x)), x)).argsort()
+    normal = NormalDist().inv_cdf
+    expected = {
+        "min_max": (scale.min_max(df, "v", "out"), (x - x.min()) / np.ptp(x)),
+        "max_abs": (scale.max_abs(df, "v", "out"), x / 100),
+        "standard": (scale.standard(df, "v", "out"), (x - x.mean()) / x.std()),
+        "robust": (scale.robust(df, "v", "out"), (x - middle) / (high - low)),
+        "inverse_cdf": (scale.inverse_cdf(df, "v", "out"), [normal(p / (len(x) + 1)) for p in place]),
+    }
+    for name, (found, values) in expected.items():
+        found = {r["id"]: r["out"] for r in found.collect()}
+        assert [found[i] for i in range(len(x))] == pytest.approx(list(values), abs=1e-6), name
+        assert found.get(len(x)) is None, name
+    found = {r["id"]: r["out"] for r in scale.rank_gauss(df.dropna(), "v", "id", "out").collect()}
+    inner = [normal((1 + (1 - 1e-9) * (2 * r / (len(x) - 1) - 1)) / 2) / 2 ** 0.5 for r in ranks]
+    assert [found[i] for i in range(len(x))] == pytest.approx(inner, abs=1e-5)
+
+
+def test_rows_are_divided_by_their_norm(spark):
+    df = spark.createDataFrame([(3.0, -4.0), (0.0, 0.0)], "a double, b double")
+    for norm, size in (("l2", 5), ("l1", 7), ("max", 4)):
+        found = [tuple(r) for r in df.select(*scale.row_norm([df.a, df.b], norm)).collect()]
+        assert found[0] == pytest.approx((3 / size, -4 / size)) and found[1] == (0, 0)
