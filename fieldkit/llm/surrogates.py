@@ -64,8 +64,8 @@ def kind_of(value: Column) -> Column:
     kind = F.lit("name")
     for name in ("phone", "card", "network", "email"):
         kind = F.when(value.rlike(rf"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
-    # Long numbers in one piece are cards only if their check digit is right.
-    return F.when((kind == "card") & ~value.rlike("[ -]") & ~F.call_function("luhn_check", value), None).otherwise(kind)
+    # Numbers in groups or of the usual 16 digits are taken for cards even if mistyped, others by their check digit.
+    return F.when((kind == "card") & ~value.rlike(r"[ -]|^\d{16}$") & ~F.call_function("luhn_check", value), None).otherwise(kind)
 
 
 def parts_of(mention: Column, kind: Column) -> Column:

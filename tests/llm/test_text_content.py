@@ -104,12 +104,12 @@ def test_names_keep_their_parts_apart_and_together(spark):
 
 def test_phones_of_several_countries_and_valid_cards(spark):
     # All personal data here is made up for the test.
-    numbers = ["+33 1 23 45 67 89", "+49 30 12345678", "01 23 45 67 89", "030 12345678", "612 34 56 78", "+34 612 345 678", "4111111111111111", "4111-1111-1111-1111"]
+    numbers = ["+33 1 23 45 67 89", "+49 30 12345678", "01 23 45 67 89", "030 12345678", "612 34 56 78", "+34 612 345 678", "4111111111111111", "4111-1111-1111-1111", "4111111111111119"]
     plain = ["1700000000000", "12 345 678", "2024-01-02 03:04", "3.14159265358979"]
     found = [r["text"] for r in surrogates.replaced(documents(spark, [f"a {x}, b" for x in numbers + plain]), "k").orderBy("doc_id").collect()]
     for old, new in zip(numbers, found, strict=False):
         assert old not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"a {old}, b")
-    assert found[0].startswith("a +33 ") and found[1].startswith("a +49 ") and found[8:] == [f"a {x}, b" for x in plain]
+    assert found[0].startswith("a +33 ") and found[1].startswith("a +49 ") and found[9:] == [f"a {x}, b" for x in plain]
     digits = [int(x) for x in re.sub(r"\D", "", found[6])]
     assert sum(digits[1::2]) % 10 == -sum(sum(divmod(2 * x, 10)) for x in digits[::2]) % 10
 
