@@ -61,8 +61,9 @@ def hashed_embeddings(features: DataFrame, dim: int = EMBED_DIM, seed: int = SEE
 def _weighted(spark, base):
     good, _ = _parsed(spark, base)
     coords = coordinates(good)
-    table = hashed_embeddings(coords)
-    # Feature tables can be large; the join is an ordinary shuffle join that AQE may broadcast.
+    # Feature tables can be large. A written one has a known size, so it is broadcast if small;
+    # else both sides are plain shuffles, and AQE splits the rows of a very common feature.
+    table = write_table(hashed_embeddings(coords), spark, "feature_vectors")
     return coords.join(table, "feature").withColumn("v", F.transform("vector", lambda x: x * F.col("value")))
 
 
@@ -77,12 +78,11 @@ def embed_lookup_pool(spark, base):
 
 def interact_second_order(spark, base):
     """Factorisation-machine pairwise term per row: 0.5 * ((sum v)^2 - sum v^2) per dimension, and its total."""
-    rows = _weighted(spark, base)
-    cells = rows.select("line_no", F.posexplode("v").alias("d", "x"))
-    per_dim = cells.groupBy("line_no", "d").agg((0.5 * (F.sum("x") * F.sum("x") - F.sum(F.col("x") * F.col("x")))).alias("x"))
-    grouped = per_dim.groupBy("line_no").agg(F.array_sort(F.collect_list(F.struct("d", "x"))).alias("_v"))
-    vec = F.transform("_v", lambda v: v["x"])
-    return grouped.select("line_no", vec.alias("interaction"), F.aggregate(vec, F.lit(0.0), lambda a, x: a + x).alias("fm_term"))
+    x = [F.col("v")[d] for d in range(EMBED_DIM)]
+    per_line = _weighted(spark, base).groupBy("line_no").agg(
+        *[(0.5 * (F.sum(c) * F.sum(c) - F.sum(c * c))).alias(f"x{d}") for d, c in enumerate(x)])
+    vec = F.array(*[f"x{d}" for d in range(EMBED_DIM)])
+    return per_line.select("line_no", vec.alias("interaction"), F.aggregate(vec, F.lit(0.0), lambda a, x: a + x).alias("fm_term"))
 
 
 def interact_pairwise(spark, base):
