@@ -69,11 +69,9 @@ def _weighted(spark, base):
 
 def embed_lookup_pool(spark, base):
     """Mean of value-weighted feature vectors per (line, field)."""
-    rows = _weighted(spark, base)
-    cells = rows.select("line_no", "field", F.posexplode("v").alias("d", "x"))
-    pooled = cells.groupBy("line_no", "field", "d").agg(F.avg("x").alias("x"))
-    grouped = pooled.groupBy("line_no", "field").agg(F.array_sort(F.collect_list(F.struct("d", "x"))).alias("_v"))
-    return grouped.select("line_no", "field", F.transform("_v", lambda v: v["x"]).alias("pooled"))
+    means = [F.avg(F.col("v")[d]).alias(f"x{d}") for d in range(EMBED_DIM)]
+    pooled = _weighted(spark, base).groupBy("line_no", "field").agg(*means)
+    return pooled.select("line_no", "field", F.array(*[f"x{d}" for d in range(EMBED_DIM)]).alias("pooled"))
 
 
 def interact_second_order(spark, base):

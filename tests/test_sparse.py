@@ -18,6 +18,15 @@ def _rows_once_each(df):
     return df.collect()
 
 
+def test_pooled_vectors_are_means(spark, weighted, monkeypatch):
+    rows, df = weighted
+    monkeypatch.setattr(sparse, "_weighted", lambda spark, base: df)
+    got = {(r["line_no"], r["field"]): r["pooled"] for r in _rows_once_each(sparse.embed_lookup_pool(spark, ""))}
+    assert set(got) == {(1, 0), (1, 1), (2, 0), (2, 1)}
+    for (n, f), pooled in got.items():
+        np.testing.assert_allclose(pooled, np.mean([v for a, b, v in rows if (a, b) == (n, f)], axis=0))
+
+
 def test_second_order_term_sums_all_pairs(spark, weighted, monkeypatch):
     rows, df = weighted
     monkeypatch.setattr(sparse, "_weighted", lambda spark, base: df)
