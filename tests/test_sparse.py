@@ -35,3 +35,13 @@ def test_second_order_term_sums_all_pairs(spark, weighted, monkeypatch):
         pairs = sum(a * b for i, a in enumerate(v) for b in v[i + 1:])
         np.testing.assert_allclose(r["interaction"], pairs, atol=1e-12)
         assert r["fm_term"] == pytest.approx(pairs.sum())
+
+
+def test_pairs_of_fields_are_multiplied(spark, weighted, monkeypatch):
+    rows, df = weighted
+    monkeypatch.setattr(sparse, "_weighted", lambda spark, base: df)
+    got = {(r["line_no"], r["field_i"], r["field_j"]): r["product"] for r in sparse.interact_pairwise(spark, "").collect()}
+    assert set(got) == {(1, 0, 1), (2, 0, 1)}
+    mean = {(n, f): np.mean([v for a, b, v in rows if (a, b) == (n, f)], axis=0) for n in (1, 2) for f in (0, 1)}
+    for (n, i, j), product in got.items():
+        assert product == pytest.approx(mean[n, i] @ mean[n, j])
