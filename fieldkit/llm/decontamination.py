@@ -222,16 +222,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     for number, space in enumerate(spaces):
                         owner, start, vectors = window_vectors(words, edges, space, idf)
                         cosine = vectors @ space.passages.T
-                        best: dict[tuple[int, int], tuple[float, int]] = {}
+                        alike: dict[tuple[int, int], list[tuple[float, int]]] = {}
                         for w, p in zip(*np.nonzero(cosine >= COSINE), strict=True):
                             key = (int(owner[w]), int(item_of[low + number * BLOCK + p]))
-                            best[key] = max(best.get(key, (0.0, 0)), (min(float(cosine[w, p]), 1.0), int(start[w])))
-                        for (text, item), (near_by, at) in best.items():
+                            alike.setdefault(key, []).append((min(float(cosine[w, p]), 1.0), int(start[w])))
+                        for (text, item), windows in alike.items():
                             n = len(items[item])
-                            near = texts[a + text][max(at - n, 0): at + WINDOW + n]
-                            shared = common_words(items[item], near) / n
-                            if shared >= SHARED and np.isin(keys[item], near).mean() >= ANSWERED:
-                                out.append((doc_ids[a + text], ids[item], near_by, shared))
+                            # The window most like the passage may only share its words; the others are read too.
+                            for near_by, at in sorted(set(windows), reverse=True):
+                                near = texts[a + text][max(at - n, 0): at + WINDOW + n]
+                                shared = common_words(items[item], near) / n
+                                if shared >= SHARED and np.isin(keys[item], near).mean() >= ANSWERED:
+                                    out.append((doc_ids[a + text], ids[item], near_by, shared))
+                                    break
                     if out:
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["doc_id", "item_id", "cosine", "shared"])
                 give_back()
