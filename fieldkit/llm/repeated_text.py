@@ -38,6 +38,8 @@ LENGTH = 50
 GRAM = 16
 REACH = LENGTH - GRAM
 SLICE_BYTES = 1_000_000
+#: Anchors whose surroundings are compared at a time.
+SLICE_ANCHORS = 50_000
 
 
 def _running(values: np.ndarray, size: int, best) -> np.ndarray:
@@ -158,15 +160,33 @@ def shared_anchors(docs: DataFrame, parts: int) -> DataFrame:
     return grams.sortWithinPartitions("part").mapInArrow(met, "doc_id long, spans binary, at binary")
 
 
-def _windows(context: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every string around its anchor: the row of ``context``, the bytes before the anchor, and the string."""
-    rows, starts, found = [], [], []
+def _repeated_windows(keys: np.ndarray, context: np.ndarray, before: np.ndarray, after: np.ndarray,
+                      owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and bytes before the anchor of every string that a smaller ``owner`` has around the same gram.
+
+    Equal strings have their anchor at the same place, so one place at a time is compared."""
+    rows, lefts = [], []
     for left in range(REACH + 1):
         fits = np.flatnonzero((before >= left) & (after >= LENGTH - left))
-        rows.append(fits)
-        starts.append(np.full(len(fits), left))
-        found.append(context[fits, REACH - left: REACH - left + LENGTH])
-    return np.concatenate(rows), np.concatenate(starts), np.concatenate(found)
+        if not len(fits):
+            continue
+        order, group = sorted_groups(np.column_stack([keys[fits], as_words(context[fits, REACH - left: REACH - left + LENGTH])]))
+        who = owner[fits[order]]
+        earliest = np.minimum.reduceat(who, np.flatnonzero(np.diff(group, prepend=-1)))
+        old = fits[order[who > earliest[group]]]
+        rows.append(old)
+        lefts.append(np.full(len(old), left))
+    return (np.concatenate(rows), np.concatenate(lefts)) if rows else (np.zeros(0, "i8"), np.zeros(0, "i8"))
+
+
+def by_gram(a: dict[str, np.ndarray], most: int = SLICE_ANCHORS):
+    """The anchors of one partition in slices of about ``most``; those of one gram stay together."""
+    order = np.argsort(a["keys"], kind="stable")
+    keys = a["keys"][order]
+    edges = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+    for low, high in slices(np.diff(edges).tolist(), most):
+        mine = order[edges[low]: edges[high]]
+        yield {k: v.reshape(len(keys), -1)[mine].reshape(-1) for k, v in a.items()}
 
 
 def covered(a: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,25 +212,16 @@ def covered(a: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     lone[1:] &= same[1:] != same[:-1]
     lone[:-1] &= same[1:] != same[:-1]
     some = np.flatnonzero(~lone)
-    for low, high in slices(np.diff(np.append(np.flatnonzero(np.diff(same[some], prepend=0)), len(some))).tolist(), 50_000) if len(some) else ():
-        cuts = np.append(np.flatnonzero(np.diff(same[some], prepend=0)), len(some))
-        mine = some[cuts[low]: cuts[high]]
-        row, left, strings = _windows(context[one[mine]], before[one[mine]], after[one[mine]])
-        order2, group2 = sorted_groups(np.column_stack([same[mine][row], as_words(strings)]))
-        heads2 = np.flatnonzero(np.diff(group2, prepend=-1))
-        owner = first[mine][row]
-        earliest = np.minimum.reduceat(owner[order2], heads2)
-        old = order2[owner[order2] > earliest[group2]]
+    r, l = _repeated_windows(same[some], context[one[some]], before[one[some]], after[one[some]], first[some])
+    if len(r):
         # Runs of strings that follow each other become one span before the anchor.
-        old = old[np.lexsort((left[old], row[old]))]
-        if not len(old):
-            continue
-        r, l = row[old], left[old]
-        new = np.ones(len(old), bool)
+        order = np.lexsort((l, r))
+        r, l = r[order], l[order]
+        new = np.ones(len(r), bool)
         new[1:] = (r[1:] != r[:-1]) | (l[1:] != l[:-1] + 1)
         begin = np.flatnonzero(new)
-        end = np.append(begin[1:], len(old)) - 1
-        classes, near, far = mine[r[begin]], l[begin], l[end]
+        end = np.append(begin[1:], len(r)) - 1
+        classes, near, far = some[r[begin]], l[begin], l[end]
         # The span holds for every anchor of the earliest document with these surroundings.
         members = rest[np.argsort(group_of[rest], kind="stable")]
         edges = np.searchsorted(group_of[members], np.append(classes, 0))[:-1], np.searchsorted(group_of[members], classes, side="right")
@@ -256,7 +267,7 @@ def covered_spans(docs: DataFrame, parts: int) -> DataFrame:
 
     def spans(batches):
         kinds = {"keys": "u8", "ids": "i8", "at": "u4", "context": "u1", "before": "u1", "after": "u1"}
-        for a in _gathered(batches, kinds):
+        for a in (part for whole in _gathered(batches, kinds) for part in by_gram(whole)):
             ids, start, end = covered(a)
             if len(ids):
                 yield pa.RecordBatch.from_arrays([*_by_id(ids, np.column_stack([start, end]).astype("u4"))], ["doc_id", "spans"])

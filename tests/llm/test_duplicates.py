@@ -1,5 +1,6 @@
 import hashlib
 import itertools
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -202,6 +203,27 @@ def test_one_phrase_in_very_many_surroundings_is_no_repeat(spark):
     assert repeated_text.cut_repeats(documents(spark, pairs)).where("n_removed > 0").count() == 0
 
 
+def test_surroundings_are_compared_in_little_memory():
+    # Random letters made up for the test: many grams, each with four different surroundings.
+    rng = np.random.default_rng(3)
+    n, size = 60_000, repeated_text.REACH + repeated_text.LENGTH
+    anchors = {"keys": np.arange(n, dtype="u8") // np.uint64(4), "ids": np.arange(n), "at": np.full(n, 40, "u4"),
+               "context": rng.integers(97, 123, n * size).astype("u1"),
+               "before": np.full(n, repeated_text.REACH, "u1"), "after": np.full(n, repeated_text.LENGTH, "u1")}
+    # Every other document has the 50 bytes from its gram on in common with the one before it.
+    rows = anchors["context"].reshape(n, size)
+    rows[1::2, repeated_text.REACH:] = rows[::2, repeated_text.REACH:]
+    rows[:, repeated_text.REACH - 1] = np.arange(n) % 2
+    tracemalloc.start()
+    ids, start, end = repeated_text.covered(anchors)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(ids, start, end, strict=True)) == [(i, 40, 90) for i in range(1, n, 2)]
+    assert most < 100e6
+    parts = [repeated_text.covered(a) for a in repeated_text.by_gram(anchors, 1000)]
+    assert len(parts) == 60 and np.array_equal(np.sort(np.concatenate([p[0] for p in parts])), np.sort(ids))
+
+
 def test_repeated_text_of_odd_rows(spark):
     found = {r["doc_id"]: r["n_removed"] for r in repeated_text.cut_repeats(odd_rows(spark)).collect()}
     size = len(sentence(5))
