@@ -8,7 +8,10 @@ also works on a stream.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,24 +100,75 @@ def _yeo_johnson(x: Column, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
+def _box_cox_values(x: np.ndarray, lam: float) -> np.ndarray:
+    return np.log(x) if abs(lam) < 1e-12 else (np.power(x, lam) - 1.0) / lam
+
+
+def _yeo_johnson_values(x: np.ndarray, lam: float) -> np.ndarray:
+    """The Box-Cox transform of 1 + x, mirrored with the exponent 2 - lam for negative values."""
+    below = x < 0
+    if not below.any():
+        return _box_cox_values(x + 1.0, lam)
+    out = np.empty(len(x))
+    out[~below] = _box_cox_values(x[~below] + 1.0, lam)
+    out[below] = -_box_cox_values(1.0 - x[below], 2.0 - lam)
+    return out
+
+
+def _joined_moments(a: tuple, b: tuple) -> tuple:
+    """Count, means and sums of squared deviations of two sets of values put together."""
+    n = a[0] + b[0]
+    apart = b[1] - a[1]
+    return n, a[1] + apart * (b[0] / n), a[2] + b[2] + apart * apart * (a[0] * b[0] / n)
+
+
+def transformed_variances(values: DataFrame, col: str, transform: Callable[[np.ndarray, float], np.ndarray],
+                          grid: list[float]) -> list[float]:
+    """Population variance of the non-null values under ``transform`` with each exponent of ``grid``, in one pass.
+
+    A partition sends one row of moments."""
+
+    def moments(batches):
+        total = None
+        for batch in batches:
+            x = batch[0].to_numpy(zero_copy_only=False)
+            if not len(x):
+                continue
+            with np.errstate(all="ignore"):
+                means, squares = np.empty(len(grid)), np.empty(len(grid))
+                for i, lam in enumerate(grid):
+                    t = transform(x, lam)
+                    means[i] = t.mean()
+                    t -= means[i]
+                    squares[i] = t @ t
+                part = len(x), means, squares
+                total = part if total is None else _joined_moments(total, part)
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"n": [total[0]], "means": [total[1]], "squares": [total[2]]})
+
+    present = values.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("x"))
+    total = None
+    with np.errstate(all="ignore"):
+        for r in present.mapInArrow(moments, "n long, means array<double>, squares array<double>").collect():
+            part = r["n"], np.array(r["means"]), np.array(r["squares"])
+            total = part if total is None else _joined_moments(total, part)
+        return [math.nan] * len(grid) if total is None else (total[2] / total[0]).tolist()
+
+
 def _llf_search(values: DataFrame, col: str, transform, jacobian_sum: float, n: int,
                 lo: float = -5.0, hi: float = 5.0, points: int = 41, rounds: int = 7) -> float:
     """Maximise (lam - 1)*J - (n/2) ln var_pop(t_lam(x)) by grid refinement.
 
-    Each round is one aggregate job scoring ``points`` exponents at once. The
+    Each round is one pass scoring ``points`` exponents at once. The
     grid first moves outward until the best one lies inside it, then narrows
     around that.
     """
     best, left = None, rounds
     while left:
         grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-        row = values.agg(*[F.var_pop(transform(F.col(col), lam)).alias(f"v{i}") for i, lam in enumerate(grid)]).first()
-        scored = []
-        for i, lam in enumerate(grid):
-            v = row[f"v{i}"]
-            if v is None or not (v > 0) or math.isinf(v):
-                continue
-            scored.append(((lam - 1.0) * jacobian_sum - 0.5 * n * math.log(v), lam))
+        scored = [((lam - 1.0) * jacobian_sum - 0.5 * n * math.log(v), lam)
+                  for lam, v in zip(grid, transformed_variances(values, col, transform, grid), strict=True)
+                  if v > 0 and not math.isinf(v)]
         if not scored:
             break
         score, best = max(scored)
@@ -130,7 +184,7 @@ def box_cox_fit(values: DataFrame, col: str) -> float:
     """Maximum-likelihood Box-Cox exponent over positive values."""
     fit = values.where(F.col(col) > 0).select(col).persist()
     r = fit.agg(F.count(F.lit(1)).alias("n"), F.sum(F.log(col)).alias("j")).first()
-    lam = _llf_search(fit, col, _box_cox, float(r["j"] or 0.0), int(r["n"]))
+    lam = _llf_search(fit, col, _box_cox_values, float(r["j"] or 0.0), int(r["n"]))
     fit.unpersist()
     return lam
 
@@ -138,7 +192,7 @@ def box_cox_fit(values: DataFrame, col: str) -> float:
 def yeo_johnson_fit(values: DataFrame, col: str) -> float:
     fit = values.where(F.col(col).isNotNull()).select(col).persist()
     r = fit.agg(F.count(F.lit(1)).alias("n"), F.sum(F.signum(col) * F.log1p(F.abs(col))).alias("j")).first()
-    lam = _llf_search(fit, col, _yeo_johnson, float(r["j"] or 0.0), int(r["n"]))
+    lam = _llf_search(fit, col, _yeo_johnson_values, float(r["j"] or 0.0), int(r["n"]))
     fit.unpersist()
     return lam
 
@@ -168,10 +222,9 @@ def box_cox_grid(df: DataFrame, col: str, lo: float = -2.0, hi: float = 5.0, poi
     fit = df.where(F.col(col) > 0).select(col)
     r = fit.agg(F.count(F.lit(1)).alias("n"), F.sum(F.log(col)).alias("j")).first()
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    row = fit.agg(*[F.var_pop(_box_cox(F.col(col), lam)).alias(f"v{i}") for i, lam in enumerate(grid)]).first()
     best = max(
-        ((lam - 1.0) * float(r["j"]) - 0.5 * int(r["n"]) * math.log(row[f"v{i}"]), lam)
-        for i, lam in enumerate(grid) if row[f"v{i}"] and row[f"v{i}"] > 0
+        ((lam - 1.0) * float(r["j"]) - 0.5 * int(r["n"]) * math.log(v), lam)
+        for lam, v in zip(grid, transformed_variances(fit, col, _box_cox_values, grid), strict=True) if v > 0
     )
     return best[1]
 

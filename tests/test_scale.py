@@ -50,3 +50,17 @@ def test_rows_are_divided_by_their_norm(spark):
     for norm, size in (("l2", 5), ("l1", 7), ("max", 4)):
         found = [tuple(r) for r in df.select(*scale.row_norm([df.a, df.b], norm)).collect()]
         assert found[0] == pytest.approx((3 / size, -4 / size)) and found[1] == (0, 0)
+
+
+def test_variances_of_all_exponents_come_from_one_pass(spark):
+    x = np.random.default_rng(4).normal(0.5, 2.0, 3000)
+    values = spark.createDataFrame([(float(v),) for v in x] + [(None,)], "v double").repartition(5)
+    powers = [-1.5, 0.0, 0.7, 2.0, 3.0]
+
+    def bent(p):
+        up = np.log1p(abs(x)) if p == 0 else ((abs(x) + 1) ** p - 1) / p
+        down = np.log1p(abs(x)) if p == 2 else ((abs(x) + 1) ** (2 - p) - 1) / (2 - p)
+        return np.where(x >= 0, up, -down)
+
+    got = scale.transformed_variances(values, "v", scale._yeo_johnson_values, powers)
+    assert got == pytest.approx([bent(p).var() for p in powers], rel=1e-10)
