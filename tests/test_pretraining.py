@@ -123,3 +123,15 @@ def test_pairs_are_well_formed(spark, tiny):
         assert seg == [0] * (first_sep + 1) + [1] * (len(ids) - first_sep - 1)
     share = got.is_random_next.mean()
     assert 0.3 < share < 0.8
+
+
+def test_lanes_hold_all_pieces_in_order(spark, tiny):
+    sents = corpus._filled_sentences(spark, tiny)[0].orderBy(*corpus.SENT).collect()
+    ids = [i for s in sents for i in s["ids"]]
+    # With these counts some lanes end exactly at the edge of a window.
+    for lanes, length in ((16, 128), (3, 7), (5, (len(ids) // 5 - 1) // 2)):
+        n = len(ids) // lanes
+        want = {(j, w): (ids[j * n + a: j * n + min(a + length, n - 1)], ids[j * n + a + 1: j * n + min(a + length, n - 1) + 1])
+                for j in range(lanes) for w, a in enumerate(range(0, n - 1, length))}
+        got = {(r["lane"], r["window"]): (r["inputs"], r["targets"]) for r in corpus.pack_lanes(spark, tiny, lanes, length).collect()}
+        assert got == want
