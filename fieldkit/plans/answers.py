@@ -9,8 +9,8 @@ original context, found once a paragraph.
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,14 +33,15 @@ def _letters(char: str) -> int:
     return tokens.letters_left(char)
 
 
-def _places(contexts: pd.Series, sizes: pd.Series) -> pd.Series:
+def _places(contexts: pd.Series, sizes: pd.Series) -> pd.DataFrame:
     """First and last character of every piece, from the number of normalised letters each covers."""
-    found = []
+    first, last = [], []
     for context, letters in zip(contexts, sizes, strict=True):
-        at = [i for i, char in enumerate(context) for _ in range(_letters(char))]
-        ends = list(accumulate(letters))
-        found.append([{"first": at[end - n], "last": at[end - 1]} for end, n in zip(ends, letters, strict=True)])
-    return pd.Series(found)
+        at = np.array([i for i, char in enumerate(context) for _ in range(_letters(char))], "i4")
+        ends = np.cumsum(letters)
+        first.append(at[ends - letters])
+        last.append(at[ends - 1])
+    return pd.DataFrame({"first": first, "last": last})
 
 
 def piece_places(contexts: DataFrame, keys: list[str], vocab: DataFrame) -> DataFrame:
@@ -54,8 +55,9 @@ def piece_places(contexts: DataFrame, keys: list[str], vocab: DataFrame) -> Data
     sizes = words.join(tokens.wordpiece_table(words, vocab), "word").select(*keys, "pos", covers.alias("covers"))
     grouped = sizes.groupBy(*keys).agg(F.flatten(F.transform(
         F.array_sort(F.collect_list(F.struct("pos", "covers"))), lambda w: w["covers"])).alias("sizes"))
-    places = pandas_udf(_places, "array<struct<first:int, last:int>>")
-    return contexts.join(grouped, keys).select(*keys, "context", places("context", "sizes").alias("places"))
+    places = pandas_udf(_places, "first array<int>, last array<int>")
+    found = contexts.join(grouped, keys).select(*keys, "context", places("context", "sizes").alias("at"))
+    return found.select(*keys, "context", F.arrays_zip("at.first", "at.last").cast("array<struct<first:int, last:int>>").alias("places"))
 
 
 def _highest(logits: str, n: int) -> Column:

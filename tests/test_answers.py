@@ -1,7 +1,10 @@
 import itertools
 import math
+import tracemalloc
 import unicodedata
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +88,14 @@ def test_evaluation(spark, odd):
     likely = answers.likely_answers(nulls, candidates).groupBy("qid").agg(
         F.sum("probability").alias("p"), F.max("rank").alias("n"), F.countDistinct("answer").alias("d")).collect()
     assert len(likely) == nulls.count() and all(math.isclose(r["p"], 1) and r["n"] == r["d"] <= 20 for r in likely)
+
+
+def test_places_of_many_contexts_take_little_memory():
+    # Contexts made up for the test: 2,000 of 150 words with five letters each.
+    contexts, sizes = pd.Series(["words " * 150] * 2000), pd.Series([np.full(150, 5, "i4")] * 2000)
+    tracemalloc.start()
+    places = answers._places(contexts, sizes)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(places["first"][7][:3]) == [0, 6, 12] and list(places["last"][7][:3]) == [4, 10, 16]
+    assert most < 10e6
