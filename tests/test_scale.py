@@ -64,3 +64,10 @@ def test_variances_of_all_exponents_come_from_one_pass(spark):
 
     got = scale.transformed_variances(values, "v", scale._yeo_johnson_values, powers)
     assert got == pytest.approx([bent(p).var() for p in powers], rel=1e-10)
+
+
+def test_box_cox_variances_allow_a_zero_exponent(spark):
+    x = np.random.default_rng(5).lognormal(10, 1, 2000)
+    values = spark.createDataFrame([(float(v),) for v in x], "v double").repartition(3)
+    got = scale.transformed_variances(values, "v", scale._box_cox_values, [0.0, 0.25])
+    assert got == pytest.approx([np.log(x).var(), ((x ** 0.25 - 1) / 0.25).var()], rel=1e-10)
