@@ -72,3 +72,26 @@ def test_replayed_batch_gives_same_table(spark):
     # The last batch runs again, as after a failure before its commit.
     merge_batch(spark.createDataFrame(BATCHES[-1], SCHEMA), len(BATCHES) - 1, tgt, "imp_id", "loaded_at", SCHEMA, 4)
     assert _rows(read_target(spark, tgt, SCHEMA)) == _expected()
+
+
+def test_rows_are_not_written_again_with_every_batch(spark):
+    from fieldkit.streaming.upsert import merge_batch
+    tgt = tempfile.mkdtemp(prefix="upsert-", dir="/tmp") + "/t"
+    batches, keys = 12, 40
+    for i in range(batches):
+        rows = [(i * keys + k, "new", _t(1 + i)) for k in range(keys)] + [(i, f"fixed {i}", _t(28))]
+        merge_batch(spark.createDataFrame(rows, SCHEMA), i, tgt, "imp_id", "loaded_at", SCHEMA, 1)
+    assert spark.read.parquet(f"{tgt}/data").count() < 4 * batches * keys
+    found = {k: v for k, v, _ in _rows(read_target(spark, tgt, SCHEMA))}
+    assert found == {k: f"fixed {k}" if k < batches else "new" for k in range(batches * keys)}
+    assert read_target(spark, tgt, SCHEMA).count() == batches * keys
+
+
+def test_table_with_one_run_per_bucket_and_no_sizes_goes_on(spark):
+    from fieldkit.streaming.upsert import merge_batch
+    tgt = tempfile.mkdtemp(prefix="upsert-", dir="/tmp") + "/t"
+    spark.createDataFrame(BATCHES[1], SCHEMA).write.parquet(f"{tgt}/data/v=0/bucket=0")
+    spark.createDataFrame([(0, 0)], "bucket int, v long").write.parquet(f"{tgt}/manifest/batch=0")
+    assert _rows(read_target(spark, tgt, SCHEMA)) == sorted(BATCHES[1])
+    merge_batch(spark.createDataFrame(BATCHES[3], SCHEMA), 1, tgt, "imp_id", "loaded_at", SCHEMA, 1)
+    assert _rows(read_target(spark, tgt, SCHEMA)) == sorted([*BATCHES[1], BATCHES[3][2]])
