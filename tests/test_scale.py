@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fieldkit.operators import scale
+from fieldkit.plans import numeric
 
 
 def test_power_exponent_is_found_far_from_one(spark):
@@ -71,3 +72,9 @@ def test_box_cox_variances_allow_a_zero_exponent(spark):
     values = spark.createDataFrame([(float(v),) for v in x], "v double").repartition(3)
     got = scale.transformed_variances(values, "v", scale._box_cox_values, [0.0, 0.25])
     assert got == pytest.approx([np.log(x).var(), ((x ** 0.25 - 1) / 0.25).var()], rel=1e-10)
+
+
+def test_power_transforms_clean_the_log_once(spark, tiny):
+    for query in (numeric.scale_box_cox, numeric.scale_yeo_johnson, numeric.scale_box_cox_1p):
+        # Picking the current rows again would show as a window.
+        assert "Window" not in query(spark, tiny)._jdf.queryExecution().toString()
