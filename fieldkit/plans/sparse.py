@@ -8,6 +8,8 @@ same (feature, vector) layout can be passed to the operators instead.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from fieldkit.sources.tables import read_table
 
 EMBED_DIM = 8
 SEED = 42
+# Pooling holds a vector for every field of a task's lines in memory.
+LINES_PER_TASK = 20_000
 
 
 def _parsed(spark, base):
@@ -58,12 +62,22 @@ def hashed_embeddings(features: DataFrame, dim: int = EMBED_DIM, seed: int = SEE
         "feature", F.array(*[(uniform(seed, "feature", F.lit(d)) * 2.0 - 1.0) * scale for d in range(dim)]).alias("vector"))
 
 
+def lines_together(lines: DataFrame) -> DataFrame:
+    """``lines`` placed by number, about ``LINES_PER_TASK`` to a task however many there are.
+
+    Steps that group by line then need no further shuffle, and their memory doesn't grow with the table."""
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / LINES_PER_TASK))
+    return lines.repartition(tasks, "line_no")
+
+
 def _weighted(spark, base):
     good, _ = _parsed(spark, base)
-    coords = coordinates(good)
+    # Read twice, for the feature table and for the values, and parsed once.
+    lines = write_table(good.select("line_no", "features"), spark, "sparse_lines")
     # Feature tables can be large. A written one has a known size, so it is broadcast if small;
     # else both sides are plain shuffles, and AQE splits the rows of a very common feature.
-    table = write_table(hashed_embeddings(coords), spark, "feature_vectors")
+    table = write_table(hashed_embeddings(coordinates(lines)), spark, "feature_vectors")
+    coords = coordinates(lines_together(lines))
     return coords.join(table, "feature").withColumn("v", F.transform("vector", lambda x: x * F.col("value")))
 
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldkit.plans import sparse
 
@@ -45,3 +46,10 @@ def test_pairs_of_fields_are_multiplied(spark, weighted, monkeypatch):
     mean = {(n, f): np.mean([v for a, b, v in rows if (a, b) == (n, f)], axis=0) for n in (1, 2) for f in (0, 1)}
     for (n, i, j), product in got.items():
         assert product == pytest.approx(mean[n, i] @ mean[n, j])
+
+
+def test_a_task_pools_a_bounded_number_of_lines(spark, tiny, monkeypatch):
+    monkeypatch.setattr(sparse, "LINES_PER_TASK", 5, raising=False)
+    products = sparse.interact_pairwise(spark, tiny).select("line_no", F.spark_partition_id().alias("task")).distinct().toPandas()
+    assert products.line_no.is_unique
+    assert products.task.value_counts().max() < 20 < len(products)
